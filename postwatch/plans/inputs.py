@@ -15,7 +15,8 @@ from postwatch.config import WatchConfig
 from postwatch.operators.filters import on_topic
 from postwatch.sources.labelled import parse_labelled
 from postwatch.sources.lexicon import Lexicon, read_lexicon
-from postwatch.sources.statuses import read_statuses
+from postwatch.session import spread
+from postwatch.sources.statuses import flatten_statuses, read_landed
 
 
 class Inputs:
@@ -27,7 +28,7 @@ class Inputs:
         return f"{self.data_dir}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return spread(self.spark.read.parquet(self.path(name)))
 
     @cached_property
     def config(self) -> WatchConfig:
@@ -43,7 +44,8 @@ class Inputs:
 
     def statuses(self, keep_raw_time: bool = False) -> DataFrame:
         """Flattened statuses, every landed row."""
-        return read_statuses(self.spark, self.path("statuses"), keep_raw_time=keep_raw_time)
+        landed = spread(read_landed(self.spark, self.path("statuses")))
+        return flatten_statuses(landed, keep_raw_time=keep_raw_time)
 
     def on_topic(self) -> DataFrame:
         return on_topic(self.statuses(), self.config)

@@ -30,7 +30,10 @@ from postwatch.streaming.monitor import Monitor, drain
 from postwatch.streaming.replay import land_in_arrival_order
 from postwatch.operators.conversation import refresh_repost_counts
 
-REPLAY_FILES = 8
+# The archive is replayed as REPLAY_BATCHES micro-batches of FILES_PER_BATCH
+# files each, so every batch is read by several tasks.
+REPLAY_BATCHES = 8
+FILES_PER_BATCH = 8
 _landed: dict[tuple[str, str], str] = {}
 
 
@@ -48,15 +51,15 @@ def landing(spark: SparkSession, data_dir: str) -> str:
     key = (source, _file_stamp(spark, source))
     if key not in _landed:
         target = new_work_dir(spark, "landing")
-        land_in_arrival_order(read_landed(spark, source), target, files=REPLAY_FILES)
+        land_in_arrival_order(read_landed(spark, source), target, files=REPLAY_BATCHES * FILES_PER_BATCH)
         _landed[key] = target
     return _landed[key]
 
 
 def status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flattened statuses as a stream, one landed file per micro-batch."""
+    """Flattened statuses as a stream, FILES_PER_BATCH files per micro-batch."""
     return read_statuses(
-        spark, landing(spark, data_dir), streaming=True, max_files_per_trigger=1, keep_raw_time=True
+        spark, landing(spark, data_dir), streaming=True, max_files_per_trigger=FILES_PER_BATCH, keep_raw_time=True
     )
 
 

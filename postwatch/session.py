@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -46,6 +46,20 @@ def build_session(
     return builder.getOrCreate()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it has fewer
+    partitions than there are cores (a small file read as one task).
+
+    Large inputs already split into many partitions are returned as they
+    are, so this costs nothing at scale; filters and column pruning still
+    reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _configured_root(spark: SparkSession) -> str | None:
     for getter in (
         lambda: spark.conf.get("spark.checkpoint.dir", None),

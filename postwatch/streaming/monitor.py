@@ -1,6 +1,6 @@
 """The monitor: one stream of statuses fanned out to every table.
 
-Each micro-batch is persisted once and then:
+For each micro-batch:
 
 1. unusable statuses go to the quarantine table;
 2. on-topic statuses are kept (language, brand terms, blocked terms);
@@ -63,11 +63,14 @@ class Monitor:
         self.after_write = after_write
 
     def process_batch(self, statuses: DataFrame, batch_id: int) -> None:
-        """Write one batch of flattened statuses (with `raw_created_at`)."""
-        batch = statuses.persist(StorageLevel.MEMORY_AND_DISK)
+        """Write one batch of flattened statuses (with `raw_created_at`).
+
+        The on-topic rows are filtered once and kept in memory for the four
+        outputs that read them.
+        """
+        self.quarantine.write(quarantined_statuses(statuses), batch_id)
+        topical = on_topic(statuses, self.config).drop("raw_created_at").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.quarantine.write(quarantined_statuses(batch), batch_id)
-            topical = on_topic(batch, self.config).drop("raw_created_at")
             posts = topical.where(~F.col("is_retweet"))
             # Parents: stored posts and earlier batches, narrowed to the ids
             # this batch replies to, plus the batch's own posts.
@@ -82,7 +85,7 @@ class Monitor:
             if self.after_write is not None:
                 self.after_write(batch_id, enriched)
         finally:
-            batch.unpersist()
+            topical.unpersist()
 
     def start(
         self,
@@ -128,7 +131,6 @@ def drain(query: StreamingQuery) -> None:
     except Exception:
         if query.isActive:
             raise
-    query.awaitTermination(1) if query.isActive else None
     query.stop()
     exc = query.exception()
     if exc is not None:
