@@ -115,21 +115,21 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return sentiment.lexicon_weights(inputs.statuses(), inputs.lexicon).select(
+    return inputs.with_weights(inputs.statuses()).select(
         "tweet_id", "received_at", "pos_weight", "neg_weight"
     )
 
 
 def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return sentiment.lexicon_sentiment(inputs.statuses(), inputs.lexicon).select(
+    return inputs.with_sentiment(inputs.statuses()).select(
         "tweet_id", "received_at", "score", "sentiment"
     )
 
 
 def lexicon_sentiment_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return sentiment.lexicon_sentiment(inputs.statuses(), inputs.lexicon, fold=True).select(
+    return inputs.with_sentiment(inputs.statuses(), fold=True).select(
         "tweet_id", "received_at", "score", "sentiment"
     )
 
@@ -146,7 +146,7 @@ def lexicon_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_posts(inputs: Inputs) -> DataFrame:
-    return sentiment.lexicon_sentiment(inputs.posts(), inputs.lexicon)
+    return inputs.with_sentiment(inputs.posts())
 
 
 def post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,7 +325,7 @@ def monitor_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     monitor = Monitor(spark, inputs.config, inputs.lexicon, new_work_dir(spark, "monitor"), inputs.post_store())
-    monitor.process_batch(inputs.statuses(keep_raw_time=True), 0)
+    monitor.process_batch(inputs.statuses(keep_raw_time=True), 0, stage_as_table=True)
     return monitor.post_table().select(*SNAPSHOT_COLUMNS)
 
 

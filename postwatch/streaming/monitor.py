@@ -50,6 +50,7 @@ class Monitor:
         root: str,
         stored_posts: DataFrame | None = None,
         after_write: BatchHook | None = None,
+        lookback_seconds: int | None = None,
     ):
         self.spark = spark
         self.config = config
@@ -61,31 +62,55 @@ class Monitor:
         self.reposts = RepostTable(spark, f"{self.root}/reposts").create()
         self.quarantine = QuarantineTable(spark, f"{self.root}/quarantine").create()
         self.after_write = after_write
+        self.lookback_seconds = lookback_seconds
 
-    def process_batch(self, statuses: DataFrame, batch_id: int) -> None:
+    def process_batch(self, statuses: DataFrame, batch_id: int, stage_as_table: bool = False) -> None:
         """Write one batch of flattened statuses (with `raw_created_at`).
 
-        The on-topic rows are filtered once and kept in memory for the four
-        outputs that read them.
+        The on-topic rows are filtered once and shared by the four outputs
+        that read them: kept in memory for a micro-batch, or, with
+        `stage_as_table` (a whole archive in one run), written once to a
+        staging table under the monitor's folder and read back.
         """
         self.quarantine.write(quarantined_statuses(statuses), batch_id)
-        topical = on_topic(statuses, self.config).drop("raw_created_at").persist(StorageLevel.MEMORY_AND_DISK)
+        topical = on_topic(statuses, self.config).drop("raw_created_at")
+        if stage_as_table:
+            staged = f"{self.root}/_staged/batch_id={int(batch_id)}"
+            topical.write.mode("overwrite").parquet(staged)
+            topical = self.spark.read.parquet(staged)
+        else:
+            topical = topical.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             posts = topical.where(~F.col("is_retweet"))
-            # Parents: stored posts and earlier batches, narrowed to the ids
-            # this batch replies to, plus the batch's own posts.
-            wanted = posts.where(F.col("reply_id").isNotNull()).select(F.col("reply_id").alias("tweet_id")).distinct()
-            history = self.posts.history(before=batch_id).join(wanted, "tweet_id", "left_semi")
-            known = history.unionByName(posts.select("user_id", "tweet_id", "created_at"))
-            enriched = enrich_posts(posts, self.lexicon, known)
-            self.posts.write(enriched, batch_id)
+            self.posts.write(enrich_posts(posts, self.lexicon, self._parents(posts, batch_id)), batch_id)
             self.volume.write(post_volume(posts), batch_id)
             self.trends.write(minute_tag_counts(explode_hashtags(topical)), batch_id)
             self.reposts.write(latest_repost_totals(topical.where(F.col("is_retweet"))), batch_id)
             if self.after_write is not None:
-                self.after_write(batch_id, enriched)
+                self.after_write(batch_id, self.posts.batches.read().where(F.col("batch_id") == batch_id))
         finally:
-            topical.unpersist()
+            if not stage_as_table:
+                topical.unpersist()
+
+    def _parents(self, posts: DataFrame, batch_id: int) -> DataFrame:
+        """Known posts a reply of this batch may answer: the stored table and
+        earlier batches, narrowed to the ids the batch replies to, plus the
+        batch's own posts.
+
+        With `lookback_seconds`, history is also cut to posts created no
+        earlier than the batch's oldest reply minus the look-back, a filter
+        that reaches the scans and skips files whose creation times are all
+        older.
+        """
+        wanted = posts.where(F.col("reply_id").isNotNull()).select(F.col("reply_id").alias("tweet_id")).distinct()
+        history = self.posts.history(before=batch_id)
+        if self.lookback_seconds is not None:
+            oldest = posts.where(F.col("reply_id").isNotNull()).agg(F.min("created_at")).first()[0]
+            if oldest is not None:
+                floor = F.lit(oldest) - F.expr(f"INTERVAL {int(self.lookback_seconds)} SECONDS")
+                history = history.where(F.col("created_at") >= floor)
+        history = history.join(wanted, "tweet_id", "left_semi")
+        return history.unionByName(posts.select("user_id", "tweet_id", "created_at"))
 
     def start(
         self,

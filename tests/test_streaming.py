@@ -134,3 +134,17 @@ def test_forest_stream_scores_the_same_posts(spark):
     rf = streams.stream_predict_rf(spark, folder)
     assert bag(rf, ["tweet_id", "text"]) == bag(jobs.score_archive_nb(spark, folder), ["tweet_id", "text"])
     assert {r["prediction"] for r in rf.collect()} <= {0.0, 1.0}
+
+
+def test_monitor_lookback_bounds_history(spark):
+    old = status(1, "velora", at=T0 - dt.timedelta(days=5))
+    recent = status(2, "velora", at=T0 - dt.timedelta(hours=2))
+    replies = [
+        status(3, "velora", at=T0, reply_to=1),
+        status(4, "velora", at=T0, reply_to=2),
+    ]
+    monitor = Monitor(spark, CONFIG, LEXICON, new_work_dir(spark, "m"), lookback_seconds=3 * 86400)
+    monitor.process_batch(statuses(spark, [old, recent], True), 0)
+    monitor.process_batch(statuses(spark, replies, True), 1)
+    latency = {r["tweet_id"]: r["response_seconds"] for r in monitor.posts.deliveries().collect()}
+    assert latency[3] is None and latency[4] == 7200
