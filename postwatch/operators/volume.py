@@ -36,3 +36,52 @@ def distinct_authors_per_minute(posts: DataFrame, rsd: float = 0.01) -> DataFram
         F.count(F.lit(1)).alias("exact_posts"),
         F.approx_count_distinct("user_id", rsd).alias("authors"),
     )
+
+
+def sentiment_shift_alerts(
+    by_minute: DataFrame,
+    window_minutes: int = 60,
+    min_posts: int = 5,
+    jump: float = 0.2,
+) -> DataFrame:
+    """Minutes whose negative share rises `jump` above the trailing window's.
+
+    `by_minute` is `(date, sentiment, count)`. The baseline of a minute is
+    the negative share over the `window_minutes` minutes before it (empty
+    minutes count as nothing). A minute alerts when it has at least
+    `min_posts` posts, its baseline has at least one post, and its negative
+    share is at least the baseline share plus `jump`.
+
+    The baseline is built by shifting each minute's counts forward to the
+    minutes whose window holds it and summing there: a join of the
+    per-minute table with itself on the shifted minute, never a global
+    ordered window.
+    """
+    minutes = by_minute.groupBy("date").agg(
+        F.sum("count").alias("posts"),
+        F.sum(F.when(F.col("sentiment") == "NEGATIVE", F.col("count")).otherwise(0)).alias("negative"),
+    )
+    shifted = minutes.select(
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1), F.lit(window_minutes)),
+                lambda k: F.timestamp_seconds(F.unix_seconds("date") + k * 60),
+            )
+        ).alias("date"),
+        F.col("posts").alias("p"),
+        F.col("negative").alias("n"),
+    )
+    baseline = shifted.groupBy("date").agg(F.sum("p").alias("base_posts"), F.sum("n").alias("base_negative"))
+    share = F.col("negative") / F.col("posts")
+    base_share = F.col("base_negative") / F.col("base_posts")
+    return (
+        minutes.join(baseline, "date")
+        .where((F.col("posts") >= min_posts) & (F.col("base_posts") > 0) & (share >= base_share + jump))
+        .select(
+            "date",
+            F.col("posts").cast("long").alias("posts"),
+            F.col("negative").cast("long").alias("negative"),
+            share.alias("negative_share"),
+            base_share.alias("baseline_share"),
+        )
+    )

@@ -17,7 +17,7 @@ from postwatch.functions.timefmt import format_hms, to_minute, to_second
 from postwatch.ml import models
 from postwatch.ml.features import char_ngrams as add_char_ngrams
 from postwatch.ml.features import hashed_counts
-from postwatch.operators import conversation, latency, posts as post_ops, sentiment, trends, volume
+from postwatch.operators import conversation, latency, posts as post_ops, support, trends, volume
 from postwatch.operators.filters import (
     branch,
     drop_off_topic as drop_blocked,
@@ -301,6 +301,18 @@ def reply_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.reply_latency_percentiles(replies)
 
 
+def support_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts mentioning a brand account that no brand account answered,
+    with how long they have waited."""
+    inputs = Inputs(spark, data_dir)
+    return support.support_backlog(_write_posts(inputs), inputs.config.track)
+
+
+def sentiment_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes whose negative share jumps above the trailing hour's."""
+    return volume.sentiment_shift_alerts(volume.sentiment_by_minute(_scored_posts(Inputs(spark, data_dir))))
+
+
 def find_posts(spark: SparkSession, data_dir: str, author: str | None = "Velora_aide", sentiment: str | None = "NEGATIVE") -> DataFrame:
     """Stored posts of one author with one sentiment."""
     found = post_ops.find_posts(Inputs(spark, data_dir).post_store(), author=author, sentiment=sentiment)
