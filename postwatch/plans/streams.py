@@ -63,10 +63,11 @@ def status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _run_monitor(spark: SparkSession, data_dir: str, root: str | None = None, after_write=None) -> Monitor:
+def _run_monitor(spark: SparkSession, data_dir: str, outputs: tuple[str, ...] | None = None) -> Monitor:
     inputs = Inputs(spark, data_dir)
-    root = root or new_work_dir(spark, "monitor")
-    monitor = Monitor(spark, inputs.config, inputs.lexicon, root, inputs.post_store(), after_write=after_write)
+    root = new_work_dir(spark, "monitor")
+    extra = {"outputs": outputs} if outputs else {}
+    monitor = Monitor(spark, inputs.config, inputs.lexicon, root, inputs.post_store(), **extra)
     query = monitor.start(status_stream(spark, data_dir), f"{root}/_checkpoint", available_now=True)
     drain(query)
     return monitor
@@ -109,13 +110,13 @@ def stream_restart(spark: SparkSession, data_dir: str, stop_after: tuple[int, ..
 def stream_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reply latency as each batch computed it, against the post table's
     history and the batch itself; one row per post delivery."""
-    monitor = _run_monitor(spark, data_dir)
+    monitor = _run_monitor(spark, data_dir, outputs=("posts",))
     return monitor.posts.deliveries().select("tweet_id", "received_at", "reply_id", "response_seconds")
 
 
 def stream_repost_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repost totals recorded per batch, applied to the post table on read."""
-    monitor = _run_monitor(spark, data_dir)
+    monitor = _run_monitor(spark, data_dir, outputs=("posts", "reposts"))
     return refresh_repost_counts(monitor.reposts.totals(), monitor.posts.latest())
 
 

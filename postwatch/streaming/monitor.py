@@ -38,6 +38,9 @@ from postwatch.sources.statuses import quarantined_statuses
 
 BatchHook = Callable[[int, DataFrame], None]
 
+# The tables a monitor keeps; a job that needs fewer can name them.
+OUTPUTS = ("quarantine", "posts", "volume", "trends", "reposts")
+
 
 class Monitor:
     """Post, volume, trend, repost and quarantine tables under one folder."""
@@ -51,6 +54,7 @@ class Monitor:
         stored_posts: DataFrame | None = None,
         after_write: BatchHook | None = None,
         lookback_seconds: int | None = None,
+        outputs: tuple[str, ...] = OUTPUTS,
     ):
         self.spark = spark
         self.config = config
@@ -63,6 +67,10 @@ class Monitor:
         self.quarantine = QuarantineTable(spark, f"{self.root}/quarantine").create()
         self.after_write = after_write
         self.lookback_seconds = lookback_seconds
+        unknown = set(outputs) - set(OUTPUTS)
+        if unknown:
+            raise ValueError(f"unknown outputs: {sorted(unknown)}")
+        self.outputs = set(outputs)
 
     def process_batch(self, statuses: DataFrame, batch_id: int, stage_as_table: bool = False) -> None:
         """Write one batch of flattened statuses (with `raw_created_at`).
@@ -72,7 +80,8 @@ class Monitor:
         `stage_as_table` (a whole archive in one run), written once to a
         staging table under the monitor's folder and read back.
         """
-        self.quarantine.write(quarantined_statuses(statuses), batch_id)
+        if "quarantine" in self.outputs:
+            self.quarantine.write(quarantined_statuses(statuses), batch_id)
         topical = on_topic(statuses, self.config).drop("raw_created_at")
         if stage_as_table:
             staged = f"{self.root}/_staged/batch_id={int(batch_id)}"
@@ -82,10 +91,14 @@ class Monitor:
             topical = topical.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             posts = topical.where(~F.col("is_retweet"))
-            self.posts.write(enrich_posts(posts, self.lexicon, self._parents(posts, batch_id)), batch_id)
-            self.volume.write(post_volume(posts), batch_id)
-            self.trends.write(minute_tag_counts(explode_hashtags(topical)), batch_id)
-            self.reposts.write(latest_repost_totals(topical.where(F.col("is_retweet"))), batch_id)
+            if "posts" in self.outputs:
+                self.posts.write(enrich_posts(posts, self.lexicon, self._parents(posts, batch_id)), batch_id)
+            if "volume" in self.outputs:
+                self.volume.write(post_volume(posts), batch_id)
+            if "trends" in self.outputs:
+                self.trends.write(minute_tag_counts(explode_hashtags(topical)), batch_id)
+            if "reposts" in self.outputs:
+                self.reposts.write(latest_repost_totals(topical.where(F.col("is_retweet"))), batch_id)
             if self.after_write is not None:
                 self.after_write(batch_id, self.posts.batches.read().where(F.col("batch_id") == batch_id))
         finally:

@@ -19,10 +19,11 @@ def texts(df, col="body"):
     return [r[col] for r in df.collect()]
 
 
-def test_sentiment_of_reference_sentences(spark):
+def test_sentiment_of_complaint_and_thanks(spark):
+    # Both messages are made up for the test.
     rows = [
-        status(1, "@Sosh_fr iPhone volé, je fais quoi maintenant ?"),
-        status(2, "Merci @Orange_France depuis que je suis chez vous je suis l'homme le plus heureux"),
+        status(1, "@Velora_aide iPhone volé, je fais quoi maintenant ?"),
+        status(2, "Merci @Velora_fr depuis que je suis chez vous je suis l'homme le plus heureux"),
     ]
     out = sentiment.lexicon_sentiment(statuses(spark, rows), LEXICON).orderBy("tweet_id")
     assert [r["sentiment"] for r in out.collect()] == ["NEGATIVE", "POSITIVE"]
@@ -174,9 +175,9 @@ def test_latency_text(spark):
     assert out[1]["b"] == "01:00:00"
 
 
-def test_reference_response_time(spark):
+def test_reply_four_minutes_later(spark):
     paris = dt.timezone(dt.timedelta(hours=1))
-    parent = status(3258473, "@Sosh_fr Ceci est un test", at=dt.datetime(2015, 11, 30, 18, 23, 49, tzinfo=paris))
+    parent = status(3258473, "@Velora_aide Ceci est un test", at=dt.datetime(2015, 11, 30, 18, 23, 49, tzinfo=paris))
     reply = status(9, "velora", at=dt.datetime(2015, 11, 30, 18, 28, 12, tzinfo=paris), reply_to=3258473)
     posts = statuses(spark, [parent, reply])
     out = enrich_posts(posts, LEXICON, posts.select("user_id", "tweet_id", "created_at"))

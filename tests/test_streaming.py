@@ -148,3 +148,14 @@ def test_monitor_lookback_bounds_history(spark):
     monitor.process_batch(statuses(spark, replies, True), 1)
     latency = {r["tweet_id"]: r["response_seconds"] for r in monitor.posts.deliveries().collect()}
     assert latency[3] is None and latency[4] == 7200
+
+
+def test_compaction_keeps_the_table_as_read(spark):
+    root = new_work_dir(spark, "m")
+    monitor = Monitor(spark, CONFIG, LEXICON, root, outputs=("posts",))
+    monitor.process_batch(statuses(spark, [status(1, "velora merci"), status(2, "velora nul")], True), 0)
+    monitor.process_batch(statuses(spark, [status(1, "velora nul", received=T0 + dt.timedelta(hours=1))], True), 1)
+    before = bag(monitor.posts.latest())
+    compacted = monitor.posts.compact(f"{root}/compacted", f"{root}/posts-after")
+    assert bag(compacted.latest()) == before
+    assert monitor.volume.read().count() == 0
