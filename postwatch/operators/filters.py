@@ -18,7 +18,6 @@ from postwatch.functions.text import (
     space_tokens,
     whole_term_pattern,
 )
-from postwatch.sources.statuses import valid_statuses
 
 
 def language_match(languages: Iterable[str]) -> Column:
@@ -87,13 +86,16 @@ def on_topic(statuses: DataFrame, config: WatchConfig) -> DataFrame:
     """Valid statuses in a kept language that name the brand and carry no
     blocked token. Posts and reposts both stay, copies included.
 
-    The cheap tests come first in the conjunction so the pattern match runs
-    on fewest rows.
+    The cheap tests come first in the conjunction (language, author, raw
+    tokens), so the brand-term pattern and the creation-time parse run on
+    the fewest rows.
     """
-    return valid_statuses(statuses).where(
+    return statuses.where(
         language_match(config.languages)
+        & F.col("user_id").isNotNull()
         & ~blocked_match(config.blocked)
         & keyword_match(config.track)
+        & F.col("created_at").isNotNull()
     )
 
 

@@ -81,6 +81,17 @@ def read_landed(
     return spark.read.schema(LANDED_STATUS).format(fmt).load(path)
 
 
+def parse_payloads(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """Landed statuses from a source of JSON text payloads (a message bus,
+    a socket, text files): each `value` parsed with the fixed schema.
+
+    Works on batch and streaming frames alike; an unparsable payload gives a
+    row of nulls, which validation then quarantines.
+    """
+    parsed = F.from_json(F.col(value_col).cast("string"), LANDED_STATUS)
+    return messages.select(parsed.alias("_status")).select("_status.*")
+
+
 def read_statuses(
     spark: SparkSession,
     path: str,

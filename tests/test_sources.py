@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
 from postwatch.session import new_work_dir
 from postwatch.sources.labelled import read_labelled_text
@@ -67,3 +69,14 @@ def test_labelled_text_file(spark, tmp_path):
     assert [(r["id"], r["label"], r["text"]) for r in rows] == [(1, 1.0, "super;vraiment"), (2, 0.0, "nul")]
     assert rows[0]["line_no"] < rows[1]["line_no"]
     assert os.path.exists(path)
+
+
+def test_json_payloads_parse_with_the_fixed_schema(spark):
+    from postwatch.sources.statuses import flatten_statuses, parse_payloads
+
+    source = f"{data_dir('sf0.001')}/statuses.parquet"
+    landed = read_landed(spark, source)
+    payloads = landed.select(
+        F.to_json(F.struct(*landed.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("value")
+    )
+    assert bag(flatten_statuses(parse_payloads(payloads))) == bag(read_statuses(spark, source))
