@@ -105,3 +105,28 @@ def test_lowercased_bodies_score_the_same_when_folded(spark):
     b = statuses(spark, [status(i, b.lower()) for i, b in enumerate(bodies)])
     score = lambda df: sorted((r["tweet_id"], r["score"]) for r in lexicon_sentiment(df, LEXICON, fold=True).collect())
     assert score(a) == score(b)
+
+
+def test_percentiles_exact_when_few_replies(spark):
+    import datetime as dt
+    import math
+    import random
+
+    from postwatch.operators.latency import reply_latency_percentiles
+
+    rng = random.Random(11)
+    rows, days = [], {}
+    for d in range(6):
+        n = rng.randint(1, 100)
+        day = dt.datetime(2026, 3, 2 + d, 12, 0, 0)
+        values = [rng.choice([rng.randint(-50, 90000), 60, 60, 3600]) for _ in range(n)]
+        days[day.date()] = sorted(values)
+        rows += [(day, v) for v in values]
+    replies = spark.createDataFrame(rows, "created_at timestamp, response_seconds long")
+    got = {r["day"]: r for r in reply_latency_percentiles(replies).collect()}
+    for day, values in days.items():
+        n = len(values)
+        assert got[day]["replies"] == n
+        for p, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            want = next(v for v in values if sum(1 for x in values if x <= v) >= math.ceil(p * n))
+            assert got[day][col] == want, (day, col)
