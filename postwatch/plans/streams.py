@@ -63,19 +63,22 @@ def status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _run_monitor(spark: SparkSession, data_dir: str, outputs: tuple[str, ...] | None = None) -> Monitor:
+def _run_monitor(
+    spark: SparkSession, data_dir: str, outputs: tuple[str, ...] | None = None, live_trigger: bool = False
+) -> Monitor:
     inputs = Inputs(spark, data_dir)
     root = new_work_dir(spark, "monitor")
     extra = {"outputs": outputs} if outputs else {}
     monitor = Monitor(spark, inputs.config, inputs.lexicon, root, inputs.post_store(), **extra)
-    query = monitor.start(status_stream(spark, data_dir), f"{root}/_checkpoint", available_now=True)
+    query = monitor.start(status_stream(spark, data_dir), f"{root}/_checkpoint", available_now=not live_trigger)
     drain(query)
     return monitor
 
 
 def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole monitor over the stream; returns the post table afterwards."""
-    return _run_monitor(spark, data_dir).post_table().select(*SNAPSHOT_COLUMNS)
+    """The whole monitor over the stream, on its live 5 s trigger, until the
+    landed archive is processed; returns the post table afterwards."""
+    return _run_monitor(spark, data_dir, live_trigger=True).post_table().select(*SNAPSHOT_COLUMNS)
 
 
 class _Interrupt(RuntimeError):
