@@ -110,3 +110,29 @@ def heavy_hitter_hashtags(tags: DataFrame, share: float = 0.01) -> DataFrame:
         .where(F.col("n") >= F.col("total") * share)
         .select("day", "hashtag", F.col("n").cast("long").alias("count_estimate"))
     )
+
+
+def hashtag_first_seen(tags: DataFrame, horizon_seconds: int = 3600) -> DataFrame:
+    """`(hashtag, first_seen, first_hour_count, total_count)` per exact tag.
+
+    `first_seen` is the UTC minute of the tag's first use; `first_hour_count`
+    counts uses in `[first use, first use + horizon)`. Uses are first counted
+    per (tag, second), so the join back to each tag's first use sees one row
+    per second however popular the tag is.
+    """
+    per_second = tags.groupBy("hashtag", floor_seconds(F.col("created_at"), 1).alias("at")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    firsts = per_second.groupBy("hashtag").agg(F.min("at").alias("_first"), F.sum("n").alias("total_count"))
+    early = (
+        per_second.join(firsts.select("hashtag", "_first"), "hashtag")
+        .where(F.unix_seconds("at") < F.unix_seconds("_first") + horizon_seconds)
+        .groupBy("hashtag")
+        .agg(F.sum("n").alias("first_hour_count"))
+    )
+    return firsts.join(early, "hashtag").select(
+        "hashtag",
+        to_minute(F.col("_first")).alias("first_seen"),
+        F.col("first_hour_count").cast("long"),
+        F.col("total_count").cast("long"),
+    )

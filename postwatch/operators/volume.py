@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postwatch.functions.timefmt import to_minute
+from postwatch.functions.timefmt import to_minute, utc_day
 
 
 def post_volume(posts: DataFrame) -> DataFrame:
@@ -85,3 +85,23 @@ def sentiment_shift_alerts(
             base_share.alias("baseline_share"),
         )
     )
+
+
+def top_authors_per_day(posts: DataFrame, k: int = 10) -> DataFrame:
+    """`(day, rank, user_id, posts, replies)`: the `k` most active authors of
+    each UTC day, by posts then replies descending, then smaller user id.
+
+    Counts are partial per task; the ranking window is partitioned by day and
+    Spark keeps only the top `k` per day in each task before the shuffle.
+    """
+    from pyspark.sql import Window
+
+    per_author = posts.groupBy(utc_day(F.col("created_at")).alias("day"), "user_id").agg(
+        F.count(F.lit(1)).alias("posts"), F.count("reply_id").alias("replies")
+    )
+    w = Window.partitionBy("day").orderBy(F.col("posts").desc(), F.col("replies").desc(), F.col("user_id").asc())
+    return (
+        per_author.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("day", F.col("rank").cast("int"), "user_id", F.col("posts").cast("long"), F.col("replies").cast("long"))
+    )

@@ -157,6 +157,11 @@ def sentiment_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.sentiment_by_minute(_scored_posts(Inputs(spark, data_dir)))
 
 
+def top_authors_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most active on-topic authors of each UTC day."""
+    return volume.top_authors_per_day(Inputs(spark, data_dir).posts())
+
+
 def distinct_authors_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.distinct_authors_per_minute(Inputs(spark, data_dir).posts())
 
@@ -193,6 +198,11 @@ def trend_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.trend_maps(ranked)
 
 
+def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each hashtag first appeared on-topic and its uses in its first hour."""
+    return trends.hashtag_first_seen(_tags(Inputs(spark, data_dir)))
+
+
 def heavy_hitter_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.heavy_hitter_hashtags(_tags(Inputs(spark, data_dir)))
 

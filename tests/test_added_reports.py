@@ -73,3 +73,42 @@ def test_alerts_match_brute_force(spark):
     )
     assert got == brute_alerts(counts)
     assert any(120 <= m < 130 for m, _, _ in got)
+
+
+def test_top_authors_match_brute_force(spark):
+    from postwatch.operators.volume import top_authors_per_day
+
+    rng = random.Random(3)
+    rows = []
+    for i in range(800):
+        day = rng.randint(0, 2)
+        rows.append((i, rng.randint(1, 30), T0 + dt.timedelta(days=day, seconds=rng.randint(0, 80000)),
+                     rng.choice([None, None, 5])))
+    posts = spark.createDataFrame(rows, "tweet_id long, user_id long, created_at timestamp, reply_id long")
+    got = sorted(tuple(r) for r in top_authors_per_day(posts, k=10).collect())
+    stats = {}
+    for _, user, at, reply in rows:
+        p, r = stats.get((at.date(), user), (0, 0))
+        stats[(at.date(), user)] = (p + 1, r + (reply is not None))
+    want = []
+    for day in sorted({d for d, _ in stats}):
+        ranked = sorted(((u, p, r) for (d, u), (p, r) in stats.items() if d == day), key=lambda x: (-x[1], -x[2], x[0]))
+        want += [(day, i + 1, u, p, r) for i, (u, p, r) in enumerate(ranked[:10])]
+    assert got == sorted(want)
+
+
+def test_first_seen_matches_brute_force(spark):
+    from postwatch.operators.trends import hashtag_first_seen
+
+    rng = random.Random(4)
+    rows = [(i, T0 + dt.timedelta(seconds=rng.randint(0, 3 * 3600)), rng.choice(["#a", "#b", "#B", "#hot", "#hot"]))
+            for i in range(600)]
+    tags = spark.createDataFrame(rows, "tweet_id long, created_at timestamp, hashtag string")
+    got = sorted(tuple(r) for r in hashtag_first_seen(tags).collect())
+    want = []
+    for tag in sorted({t for _, _, t in rows}):
+        times = [at for _, at, t in rows if t == tag]
+        first = min(times)
+        early = sum(1 for at in times if at < first + dt.timedelta(hours=1))
+        want.append((tag, first.replace(second=0), early, len(times)))
+    assert got == sorted(want)
