@@ -42,8 +42,12 @@ class BatchTable:
         return self
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Replace batch `batch_id` with `df`'s rows."""
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        """Replace batch `batch_id` with `df`'s rows; columns of the schema
+        that `df` lacks are written as nulls."""
+        cols = [
+            (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in self.schema.fields
+        ]
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
     def read(self, before: int | None = None) -> DataFrame:

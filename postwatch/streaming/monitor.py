@@ -14,10 +14,18 @@ Every write replaces the batch's own folder, so a batch replayed after a
 restart from the checkpoint changes nothing. Readers of the tables apply
 repost totals and rank hashtags on read, so arrival order of originals and
 reposts does not matter.
+
+With `compact_every=k`, every k-th batch folds the post, volume, trend and
+repost tables into a new generation folder, written as a single batch, and
+then switches a small pointer file to it. Readers and later batches then
+touch one folded batch plus the batches since, instead of every batch ever
+written. A batch replayed after the switch is already folded and is
+skipped; one replayed before it is simply rewritten and folded again.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -55,15 +63,16 @@ class Monitor:
         after_write: BatchHook | None = None,
         lookback_seconds: int | None = None,
         outputs: tuple[str, ...] = OUTPUTS,
+        compact_every: int | None = None,
     ):
         self.spark = spark
         self.config = config
         self.lexicon = lexicon
         self.root = root.rstrip("/")
-        self.posts = PostTable(spark, f"{self.root}/posts", base=_stored(stored_posts)).create()
-        self.volume = VolumeTable(spark, f"{self.root}/volume").create()
-        self.trends = TrendTable(spark, f"{self.root}/trends").create()
-        self.reposts = RepostTable(spark, f"{self.root}/reposts").create()
+        self.stored = _stored(stored_posts)
+        self.compact_every = compact_every
+        self.generation, self.folded_through = self._read_pointer()
+        self._open_generation()
         self.quarantine = QuarantineTable(spark, f"{self.root}/quarantine").create()
         self.after_write = after_write
         self.lookback_seconds = lookback_seconds
@@ -72,6 +81,70 @@ class Monitor:
             raise ValueError(f"unknown outputs: {sorted(unknown)}")
         self.outputs = set(outputs)
 
+    # ------------------------------------------------------------ generations
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _read_pointer(self) -> tuple[int, int]:
+        """(generation, last batch folded into it) from the newest readable
+        marker under `_generations`; (0, -1) for a new monitor."""
+        jvm, fs = self._fs()
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_generations")
+        best = (0, -1)
+        if not fs.exists(folder):
+            return best
+        for status in fs.listStatus(folder):
+            stream = fs.open(status.getPath())
+            try:
+                text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            try:
+                state = json.loads(text)
+            except ValueError:
+                continue
+            best = max(best, (int(state["generation"]), int(state["folded_through"])))
+        return best
+
+    def _write_pointer(self, generation: int, folded_through: int) -> None:
+        """Add the marker of a finished generation (markers are never
+        rewritten; the newest readable one wins)."""
+        jvm, fs = self._fs()
+        marker = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_generations/{generation:09d}.json")
+        out = fs.create(marker, True)
+        try:
+            out.write(bytearray(json.dumps({"generation": generation, "folded_through": folded_through}), "utf-8"))
+        finally:
+            out.close()
+
+    def _open_generation(self) -> None:
+        folder = f"{self.root}/gen={self.generation}"
+        base = self.stored if self.generation == 0 else None
+        self.posts = PostTable(self.spark, f"{folder}/posts", base=base).create()
+        self.volume = VolumeTable(self.spark, f"{folder}/volume").create()
+        self.trends = TrendTable(self.spark, f"{folder}/trends").create()
+        self.reposts = RepostTable(self.spark, f"{folder}/reposts").create()
+
+    def _compact(self, batch_id: int) -> None:
+        """Fold every batch up to `batch_id` into the next generation."""
+        folded = {
+            "posts": self.posts.latest(),
+            "volume": self.volume.totals(),
+            "trends": self.trends.counts(),
+            "reposts": self.reposts.totals(),
+        }
+        self.generation += 1
+        self._open_generation()
+        for table, df in zip((self.posts, self.volume, self.trends, self.reposts), folded.values()):
+            table.write(df, batch_id)
+        self._write_pointer(self.generation, batch_id)
+        self.folded_through = batch_id
+
+    # ------------------------------------------------------------ batches
+
     def process_batch(self, statuses: DataFrame, batch_id: int, stage_as_table: bool = False) -> None:
         """Write one batch of flattened statuses (with `raw_created_at`).
 
@@ -80,6 +153,8 @@ class Monitor:
         `stage_as_table` (a whole archive in one run), written once to a
         staging table under the monitor's folder and read back.
         """
+        if batch_id <= self.folded_through:
+            return
         if "quarantine" in self.outputs:
             self.quarantine.write(quarantined_statuses(statuses), batch_id)
         topical = on_topic(statuses, self.config).drop("raw_created_at")
@@ -104,6 +179,8 @@ class Monitor:
         finally:
             if not stage_as_table:
                 topical.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self._compact(batch_id)
 
     def _parents(self, posts: DataFrame, batch_id: int) -> DataFrame:
         """Known posts a reply of this batch may answer: the stored table and

@@ -159,3 +159,31 @@ def test_compaction_keeps_the_table_as_read(spark):
     compacted = monitor.posts.compact(f"{root}/compacted", f"{root}/posts-after")
     assert bag(compacted.latest()) == before
     assert monitor.volume.read().count() == 0
+
+
+def test_compacting_monitor_reads_the_same_and_survives_replay(spark):
+    rows = [
+        status(i, "velora #t merci" if i % 3 else "RT velora", at=T0 + dt.timedelta(seconds=20 * i),
+               reply_to=i - 1 if i % 4 == 0 and i else None, repost_of=(i - 1, 1, i) if i % 3 == 0 and i else None)
+        for i in range(12)
+    ]
+    batches = [statuses(spark, rows[i:i + 3], True) for i in range(0, 12, 3)]
+
+    def run(compact_every):
+        root = new_work_dir(spark, "gen")
+        monitor = Monitor(spark, CONFIG, LEXICON, root, compact_every=compact_every)
+        for b, df in enumerate(batches):
+            monitor.process_batch(df, b)
+        return root, monitor
+
+    _, plain = run(None)
+    root, compacting = run(2)
+    assert compacting.generation == 2
+    expect = (bag(plain.post_table()), bag(plain.volume.totals()), bag(plain.trends.counts()))
+    assert (bag(compacting.post_table()), bag(compacting.volume.totals()), bag(compacting.trends.counts())) == expect
+    # A restarted monitor finds the newest generation and skips batches it folded.
+    again = Monitor(spark, CONFIG, LEXICON, root, compact_every=2)
+    assert (again.generation, again.folded_through) == (2, 3)
+    again.process_batch(batches[3], 3)
+    again.process_batch(batches[1], 1)
+    assert (bag(again.post_table()), bag(again.volume.totals()), bag(again.trends.counts())) == expect
