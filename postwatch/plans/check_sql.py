@@ -475,6 +475,24 @@ SELECT line_no, text,
        CASE WHEN prediction = 1 THEN 'positive' ELSE 'negative' END AS predicted
 FROM scored ORDER BY id, line_no LIMIT 10"""
 
+TEN_MOST_ACTIVE_AUTHORS_PER_DAY = _with(_FLAT, _TOPICAL) + f"""
+, per_author AS (
+  SELECT {_DAY.format(c='created_at')} AS day, user_id, count(*) AS posts, count(reply_id) AS replies
+  FROM posts GROUP BY 1, 2
+)
+SELECT day, CAST(rank AS INTEGER) AS rank, user_id, posts, replies FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY posts DESC, replies DESC, user_id ASC) AS rank
+  FROM per_author)
+WHERE rank <= 10"""
+
+HASHTAG_FIRST_USE_AND_FIRST_HOUR = _with(_FLAT, _TOPICAL, _TAGS) + f"""
+, firsts AS (SELECT hashtag, min(created_at) AS first_at, count(*) AS total_count FROM tags GROUP BY hashtag)
+SELECT t.hashtag, {_MINUTE.format(c='f.first_at')} AS first_seen,
+       count(*) FILTER (WHERE epoch(t.created_at) < epoch(f.first_at) + 3600) AS first_hour_count,
+       f.total_count
+FROM tags t JOIN firsts f USING (hashtag)
+GROUP BY t.hashtag, f.first_at, f.total_count"""
+
 STATEMENTS = {
     "read_statuses": READ_STATUSES,
     "validate_statuses": QUARANTINED_STATUSES,
@@ -523,6 +541,8 @@ STATEMENTS = {
     "score_with_saved_model": HELD_OUT_PREDICTIONS_FROM_SAVED_MODEL,
     "accuracy": HELD_OUT_ACCURACY,
     "sample_predictions": TEN_SAMPLE_PREDICTIONS,
+    "top_authors_per_day": TEN_MOST_ACTIVE_AUTHORS_PER_DAY,
+    "hashtag_first_seen": HASHTAG_FIRST_USE_AND_FIRST_HOUR,
     "stream_volume": POSTS_PER_MINUTE,
     "accumulate_volume": POSTS_PER_MINUTE,
     "stream_restart": POSTS_PER_MINUTE,
