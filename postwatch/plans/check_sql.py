@@ -493,6 +493,22 @@ SELECT t.hashtag, {_MINUTE.format(c='f.first_at')} AS first_seen,
 FROM tags t JOIN firsts f USING (hashtag)
 GROUP BY t.hashtag, f.first_at, f.total_count"""
 
+NEGATIVE_SHARE_JUMPS_OVER_TRAILING_HOUR = _with(_FLAT, _TOPICAL, _SETS, _tokens("posts"), _SCORE) + f"""
+, minutes AS (
+  SELECT {_MINUTE.format(c='created_at')} AS date, count(*) AS posts, count(*) FILTER (WHERE score < 0) AS negative
+  FROM scored GROUP BY 1
+),
+baseline AS (
+  SELECT m.date, sum(b.posts) AS base_posts, sum(b.negative) AS base_negative
+  FROM minutes m JOIN minutes b
+    ON epoch(b.date) >= epoch(m.date) - 3600 AND epoch(b.date) < epoch(m.date)
+  GROUP BY m.date
+)
+SELECT m.date, m.posts, m.negative, m.negative / m.posts AS negative_share,
+       b.base_negative / b.base_posts AS baseline_share
+FROM minutes m JOIN baseline b USING (date)
+WHERE m.posts >= 5 AND b.base_posts > 0 AND m.negative / m.posts >= b.base_negative / b.base_posts + 0.2"""
+
 STATEMENTS = {
     "read_statuses": READ_STATUSES,
     "validate_statuses": QUARANTINED_STATUSES,
@@ -542,6 +558,7 @@ STATEMENTS = {
     "accuracy": HELD_OUT_ACCURACY,
     "sample_predictions": TEN_SAMPLE_PREDICTIONS,
     "top_authors_per_day": TEN_MOST_ACTIVE_AUTHORS_PER_DAY,
+    "sentiment_shift_alerts": NEGATIVE_SHARE_JUMPS_OVER_TRAILING_HOUR,
     "hashtag_first_seen": HASHTAG_FIRST_USE_AND_FIRST_HOUR,
     "stream_volume": POSTS_PER_MINUTE,
     "accumulate_volume": POSTS_PER_MINUTE,
