@@ -12,7 +12,7 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTE_VALUES = np.random.default_rng(20).integers(0, 1 << 64, 256, dtype=np.uint64)
 
 #: Bytes that separate words: the space, and tab to carriage return.
 SEPARATOR = np.zeros(256, dtype=bool)
@@ -56,6 +56,20 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, kept: np
     return mix((sums[ends] - sums[starts]) * shift)
 
 
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """Sums over data[:0], data[:1], ... from which `window_hashes` are taken."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers(_BASE, len(data)), dtype=np.uint64, out=sums[1:])
+    return sums
+
+
+def window_hashes(sums: np.ndarray, size: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """A fingerprint of the `size` bytes from every start (or from all possible starts)."""
+    if starts is None:
+        return (sums[size:] - sums[:-size]) * powers(_INVERSE, len(sums))[: len(sums) - size]
+    return (sums[starts + size] - sums[starts]) * powers(_INVERSE, len(sums))[starts]
+
+
 def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of bytes between separators."""
     inside = np.concatenate([[False], ~SEPARATOR[data], [False]])

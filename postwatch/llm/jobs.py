@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwatch.llm import exact_dedup, near_dedup, packing, tokens
+from postwatch.llm import exact_dedup, near_dedup, packing, repeated_passages, tokens
 from postwatch.llm.common import table_path, tokenizer_file
 from postwatch.session import new_work_dir
 
@@ -48,6 +48,18 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.find_near_duplicates(documents(spark, folder), percent=85, shingle_words=3)
 
 
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 50-byte passages of earlier ones."""
+    cut = repeated_passages.remove_repeated_passages(documents(spark, folder))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces and their places in 4,096-token sequences."""
     pieces = tokens.token_pieces(
