@@ -58,3 +58,12 @@ def slices_by_bytes(batches: Iterator[pa.RecordBatch], column: str, limit: int)
             last = max(first + 1, int(np.searchsorted(ends, done + limit, side="right")))
             yield batch.slice(first, last - first)
             first = last
+
+
+def sample_rows(df: DataFrame, key: str, most: int) -> DataFrame:
+    """At most `most` rows, chosen by a hash of `key`: the same rows on every run.
+
+    Only keys are sorted; the rows then come from one scan.
+    """
+    chosen = df.select(key).where(F.col(key).isNotNull()).orderBy(F.xxhash64(key), key).limit(most)
+    return df.join(F.broadcast(chosen.distinct()), key, "left_semi")

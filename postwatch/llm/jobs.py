@@ -12,12 +12,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwatch.llm import exact_dedup, near_dedup, packing, repeated_passages, tokens
-from postwatch.llm.common import table_path, tokenizer_file
+from postwatch.llm import exact_dedup, language, near_dedup, packing, repeated_passages, tokens, toxicity
+from postwatch.llm.common import sample_rows, table_path, tokenizer_file
 from postwatch.session import new_work_dir
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.3
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +61,34 @@ def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fold(n: int):
+    """A document's fold out of `n`, from its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(n))
+
+
+def identify_document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; fold 0 of 5 is held out of training."""
+    docs = documents(spark, folder)
+    model = language.train_language_model(docs.where(fold(5) != 0))
+    found = language.identify_language(docs, model)
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
+    """A model from the labelled documents outside fold 2 of 4."""
+    labels = spark.read.parquet(table_path(folder, "labels")).where(fold(4) != 2).where("toxic IS NOT NULL")
+    chosen = sample_rows(labels.select("doc_id", "toxic"), "doc_id", toxicity.MOST_ROWS)
+    return toxicity.train_toxicity(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; fold 2 of 4 is held out of training."""
+    docs = documents(spark, folder)
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, folder))
+    toxic = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score", toxic.alias("predicted"))
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces and their places in 4,096-token sequences."""
     pieces = tokens.token_pieces(
