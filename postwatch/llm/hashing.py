@@ -6,6 +6,7 @@ so a whole batch of texts needs a fixed number of numpy passes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -18,6 +19,9 @@ _BYTE_VALUES = np.random.default_rng(20).integers(0, 1 << 64, 256, dtype=np.uint
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Texts above this many characters are fingerprinted in parts.
+LONG_TEXT = 4 << 20
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -77,6 +81,20 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def parts_at_white_space(text: bytes, limit: int) -> Iterator[bytes]:
+    """A text in parts that begin at white space, so that memory doesn't depend on its length.
+
+    Only a word longer than the limit is cut.
+    """
+    at = 0
+    while len(text) - at > limit:
+        cut = max(text.rfind(c, at + 1, at + limit) for c in (b" ", b"\n"))
+        cut = cut if cut > 0 else at + limit
+        yield text[at:cut]
+        at = cut
+    yield text[at:]
+
+
 def joined_bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, each followed by a line break, and where each text starts."""
     encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
@@ -96,19 +114,31 @@ def sequence_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def word_hashes(text: str) -> np.ndarray:
+    """Fingerprints of a text's words with A-Z lower-cased, for a text of any length."""
+    found = []
+    for part in parts_at_white_space(text.encode("utf-8", "surrogatepass"), LONG_TEXT):
+        data = LOWER[np.frombuffer(part, dtype=np.uint8)]
+        found.append(span_hashes(data, *word_spans(data)))
+    return np.concatenate(found)
+
+
 def shingle_sets(texts: list[str], size: int) -> list[np.ndarray]:
     """The sorted, distinct word shingles of every text, with A-Z lower-cased.
 
     A text with fewer than `size` words has one shingle of all its words; one
     without words has none.
     """
+    if any(len(t) > LONG_TEXT for t in texts):
+        return [_shingles(word_hashes(t), size) for t in texts]
     data, offsets = joined_bytes(texts)
     data = LOWER[data]
     starts, ends = word_spans(data)
     words = span_hashes(data, starts, ends)
     first = np.searchsorted(starts, offsets)
-    sets = []
-    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-        found = np.sort(sequence_hashes(words[a:b], min(size, b - a))) if b > a else np.zeros(0, np.uint64)
-        sets.append(found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found)
-    return sets
+    return [_shingles(words[a:b], size) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+
+
+def _shingles(words: np.ndarray, size: int) -> np.ndarray:
+    found = np.sort(sequence_hashes(words, min(size, len(words)))) if len(words) else words
+    return found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found

@@ -12,8 +12,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwatch.llm import exact_dedup, language, near_dedup, packing, repeated_passages, tokens, toxicity
-from postwatch.llm.common import sample_rows, table_path, tokenizer_file
+from postwatch.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    near_dedup,
+    packing,
+    personal_data,
+    prefix_tree,
+    repeated_passages,
+    tokens,
+    toxicity,
+)
+from postwatch.llm.common import materialized, sample_rows, table_path, tokenizer_file
 from postwatch.session import new_work_dir
 
 SEQUENCE_TOKENS = 4096
@@ -89,10 +100,50 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score", toxic.alias("predicted"))
 
 
-def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's token pieces and their places in 4,096-token sequences."""
-    pieces = tokens.token_pieces(
-        documents(spark, folder), tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS, END_OF_DOCUMENT
+def find_document_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, and which."""
+    benchmark = spark.read.parquet(table_path(folder, "benchmark"))
+    return decontamination.find_benchmark_leaks(documents(spark, folder), benchmark)
+
+
+def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of plain spans, and all spans."""
+    found = personal_data.find_personal_data(documents(spark, folder))
+    plain = F.filter("spans", lambda s: ~s["hidden"])
+    counts = [
+        F.size(F.filter(plain, personal_data.of_kind(kind))).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.KINDS
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.as_text(plain), 256).alias("base_sha256"),
+        personal_data.as_text(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(plain)).cast("long").alias("n_hidden"),
+    )
+
+
+def restored_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations as prefix trees and digest what can be read back from them."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    merged = materialized(prefix_tree.merge_conversations(conversations, tokenizer), "merged-conversations")
+    return prefix_tree.read_back(merged, tokenizer).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(prefix_tree.turns_text(F.col("turns")), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Every document's token pieces and their places in 4,096-token sequences."""
+    pieces = tokens.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(checked, packing.Capacity(SEQUENCE_TOKENS))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Places in training sequences for all documents."""
+    return packed(documents(spark, folder))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postwatch.llm.common import materialized, sample_rows, slices_by_bytes, text_or_empty
+from postwatch.llm.hashing import parts_at_white_space
 from postwatch.llm.string_kernel import landmark_table, text_codes, word_norms, word_starts, word_values
 
 #: Labelled rows and distinct words that training uses at most.
@@ -39,7 +40,7 @@ class ToxicityModel:
         """How many words are positive, the same by the root of the text's length in
         words, its highest margin and the mean of the three highest."""
         words, positive, top = 0, 0.0, np.full(3, -1.0)
-        for part in chunks(text.encode("utf-8", "surrogatepass")):
+        for part in parts_at_white_space(text.encode("utf-8", "surrogatepass"), CHUNK_BYTES):
             codes = text_codes(part)
             starts = word_starts(codes)
             found = word_values(codes, self.table, starts) / word_norms(codes, starts) + self.bias
@@ -53,17 +54,6 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(margins @ self.weights, -50, 50)))
 
 
-def chunks(text: bytes) -> Iterator[bytes]:
-    """A text in parts that end at white space, so that memory doesn't depend on its length."""
-    at = 0
-    while len(text) - at > CHUNK_BYTES:
-        cut = max(text.rfind(c, at + 1, at + CHUNK_BYTES) for c in (b" ", b"\n"))
-        cut = cut if cut > 0 else at + CHUNK_BYTES
-        yield text[at:cut]
-        at = cut
-    yield text[at:]
-
-
 def fit_word_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> ToxicityModel:
     """Train on words with the number of toxic and of clean texts that have them.
 
