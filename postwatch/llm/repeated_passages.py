@@ -7,7 +7,8 @@ a second digit that covers the whole window. Equal groups are then exactly the
 repeated windows, and nothing is ever ordered beyond the threshold.
 
 The first digit is a 16-byte string inside the window (its minimizer, chosen
-by content, so equal windows choose the same one). Neighbouring windows mostly
+by content, so equal windows choose the same one). Copies of whole texts are
+set aside before, so that they don't keep their original in play. Neighbouring windows mostly
 share it, which leaves about one digit for 18 windows. Both digits are 64-bit
 fingerprints. They travel in packed form: documents are kept in blocks of a few
 megabytes, each block sends every distinct digit once, and gets one flag per
@@ -109,9 +110,10 @@ class Block:
         keys, first = np.unique(own, return_index=True)
         return own, keys, self.ids[first]
 
-    def gram_digits(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct first digits, and those that several documents of this block have."""
-        each = [distinct(joined([d for _, _, _, d, _ in first_digits(t, self.threshold)])) for t in self.texts]
+    def gram_digits(self, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct first digits of all but copies, and those that several documents of this block have."""
+        texts = [t for t, copy in zip(self.texts, copies) if not copy]
+        each = [distinct(joined([d for _, _, _, d, _ in first_digits(t, self.threshold)])) for t in texts]
         all_digits = np.sort(joined(each))
         again = np.concatenate([[False], all_digits[1:] == all_digits[:-1]]) if len(all_digits) else np.zeros(0, bool)
         return all_digits[~again], distinct(all_digits[again])
@@ -124,7 +126,7 @@ class Block:
 
     def windows(self, flags: dict[int, np.ndarray], copies: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Starts and fingerprints of the windows whose first digit another document has too."""
-        keys, shared = self.gram_digits()
+        keys, shared = self.gram_digits(copies)
         shared = distinct(np.concatenate([shared, keys[flags[FIRST]]]))
         found = []
         for text, copy in zip(self.texts, copies):
@@ -234,22 +236,22 @@ def remove_repeated_passages(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).cast("binary").alias("data"))
     blocks = in_blocks(texts.where("id IS NOT NULL"), int(spark.conf.get("spark.sql.shuffle.partitions")))
     total = blocks.agg(F.sum(F.length("data"))).first()[0] or 0
-    # A block sends about one first digit for 18 bytes, and at most one window per byte.
-    buckets = {FIRST: total // (18 * DIGITS_PER_GROUP) + 1, WHOLE: total // (4 * DIGITS_PER_GROUP) + 1}
+    # Texts rarely have under 256 bytes; there is about one first digit for 18 bytes, and at most one window per byte.
+    buckets = {TEXT: total // (256 * DIGITS_PER_GROUP) + 1, FIRST: total // (18 * DIGITS_PER_GROUP) + 1, WHOLE: total // (4 * DIGITS_PER_GROUP) + 1}
 
-    def send_first(key: tuple, table: pa.Table) -> pa.Table:
-        block, number = Block.of(table, threshold), key[0].as_py()
-        _, keys, owners = block.text_digits()
-        rows = [*digit_rows(number, TEXT, keys, owners, buckets[FIRST])]
-        rows += digit_rows(number, FIRST, block.gram_digits()[0], None, buckets[FIRST])
-        return pa.Table.from_pylist(rows, schema=digits_schema())
+    def sent(key: tuple, step: int, keys: np.ndarray, owners: np.ndarray | None) -> pa.Table:
+        return pa.Table.from_pylist([*digit_rows(key[0].as_py(), step, keys, owners, buckets[step])], schema=digits_schema())
+
+    def send_texts(key: tuple, table: pa.Table) -> pa.Table:
+        return sent(key, TEXT, *Block.of(table, threshold).text_digits()[1:])
+
+    def send_first(key: tuple, table: pa.Table, flags: pa.Table) -> pa.Table:
+        block = Block.of(table, threshold)
+        return sent(key, FIRST, block.gram_digits(block.copies(flags_of(flags)))[0], None)
 
     def send_whole(key: tuple, table: pa.Table, flags: pa.Table) -> pa.Table:
         block, known = Block.of(table, threshold), flags_of(flags)
-        keys, owners = block.window_digits(block.windows(known, block.copies(known)))
-        return pa.Table.from_pylist(
-            [*digit_rows(key[0].as_py(), WHOLE, keys, owners, buckets[WHOLE])], schema=digits_schema()
-        )
+        return sent(key, WHOLE, *block.window_digits(block.windows(known, block.copies(known))))
 
     def cut(key: tuple, table: pa.Table, flags: pa.Table) -> pa.Table:
         block, known = Block.of(table, threshold), flags_of(flags)
@@ -273,14 +275,15 @@ def remove_repeated_passages(
             names=["id", "n_bytes", "removed", "kept"],
         )
 
-    def flagged(sent: DataFrame, name: str) -> DataFrame:
-        return materialized(sent.groupBy("bucket", "pass").applyInArrow(flag_digits, FLAGS), name)
+    def flagged(digits: DataFrame, name: str) -> DataFrame:
+        return materialized(digits.groupBy("bucket", "pass").applyInArrow(flag_digits, FLAGS), name)
 
     by_block = blocks.groupBy("block")
-    first = flagged(by_block.applyInArrow(send_first, DIGITS), "first-digit")
-    whole = flagged(by_block.cogroup(first.groupBy("block")).applyInArrow(send_whole, DIGITS), "whole-window")
+    known = flagged(by_block.applyInArrow(send_texts, DIGITS), "whole-text")
+    for send, name in ((send_first, "first-digit"), (send_whole, "whole-window")):
+        known = known.union(flagged(by_block.cogroup(known.groupBy("block")).applyInArrow(send, DIGITS), name))
     result = "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    done = by_block.cogroup(first.union(whole).groupBy("block")).applyInArrow(cut, result)
+    done = by_block.cogroup(known.groupBy("block")).applyInArrow(cut, result)
     nothing = F.array().cast("array<struct<start: long, end: long>>")
     unnamed = texts.where("id IS NULL").select("id", F.length("data").cast("long"), nothing, "data")
     return done.union(unnamed).withColumnRenamed("id", id_col)
