@@ -4,7 +4,8 @@ Texts with the same shingle set form one class and are handled as one text.
 Classes that share a band are candidates. Links are confirmed on the full
 shingle sets. To find all groups without comparing all pairs of a band, each
 band first compares its members with one of them (the pivot); what that links
-is one group already. Only members that are still in different groups are then
+is one group already. That is repeated with other pivots while it is cheaper
+than comparing the rest. Only members that are still in different groups are then
 compared with each other, and of those only pairs whose distances to the pivot
 differ by no more than a link allows (Jaccard distance obeys the triangle
 inequality), so no link between groups is lost.
@@ -12,7 +13,9 @@ inequality), so no link between groups is lost.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ from postwatch.llm.components import connected_components
 from postwatch.llm.hashing import mix, shingle_sets
 from postwatch.llm.minhash import band_keys, superminhash
 
+LOG = logging.getLogger(__name__)
+
 #: With 16 bands of 4 slots, a pair at similarity 0.85 shares no band in about
 #: one of 140,000 cases, and a pair at 0.8 in about one of 5,000.
 BANDS, BAND_ROWS = 16, 4
@@ -90,6 +95,38 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def in_open_bands(placed: DataFrame) -> DataFrame:
+    """The members of bands that are in different groups yet."""
+    bands = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return placed.join(bands, "band", "left_semi")
+
+
+def cost_of_all_pairs(placed: DataFrame) -> int:
+    """The number of pairs in a band that are in different groups."""
+    by_group = placed.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
+    by_band = by_group.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
+    return int(by_band.agg(F.sum(F.col("n") * F.col("n") - F.col("same")) / 2).first()[0] or 0)
+
+
+def pairs_with_pivot(placed: DataFrame, turn: int) -> DataFrame:
+    """Each band's members with one of them, chosen at random, unless they are in its group."""
+    pivots = placed.groupBy("band").agg(F.min_by(F.struct("id", "group"), F.xxhash64("id", "band", F.lit(turn))).alias("p"))
+    pairs = placed.join(pivots, "band").where("group != p.group")
+    return pairs.select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct()
+
+
+def pairs_in_reach(placed: DataFrame, reach: float) -> DataFrame:
+    """All pairs of a band that are in different groups and may be close enough for a link."""
+    x, y = placed.alias("x"), placed.alias("y")
+    return (
+        x.join(y, F.col("x.band") == F.col("y.band"))
+        .where("x.id < y.id AND x.group != y.group")
+        .where(F.abs(F.col("x.far") - F.col("y.far")) <= reach + 1e-9)
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        .distinct()
+    )
+
+
 def find_near_duplicates(
     docs: DataFrame,
     percent: int = 80,
@@ -129,34 +166,32 @@ def find_near_duplicates(
     sets = materialized(
         full_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), shingle_words), "shingles"
     )
-    to_pivot = materialized(compared(pairs, sets), "compared")
+    tested = materialized(compared(pairs, sets), "compared")
     is_link = F.col("shared") * 100 >= F.col("total") * percent
-    links = to_pivot.where(is_link).select("a", "b")
+    links = tested.where(is_link).select("a", "b")
     groups = materialized(connected_components(links), "groups")
 
-    # Members of a band that the pivot left in different groups.
-    group = F.coalesce("component", "id")
-    placed = (
-        by_band.join(to_pivot, ["a", "b"])
-        .select("band", F.col("b").alias("id"), (1 - F.col("shared") / F.col("total")).alias("far"))
-        .join(groups, "id", "left")
-        .select("band", "id", "far", group.alias("group"))
-    )
-    placed = materialized(placed, "placed")
-    open_bands = placed.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y")
-    left = placed.join(open_bands.select("band"), "band", "left_semi")
-    x, y = left.alias("x"), left.alias("y")
-    reach = 1 - percent / 100 + 1e-9
-    rest = (
-        x.join(y, F.col("x.band") == F.col("y.band"))
-        .where("x.id < y.id AND x.group != y.group")
-        .where(F.abs(F.col("x.far") - F.col("y.far")) <= reach)
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .distinct()
-    )
-    more = materialized(compared(rest, sets).where(is_link).select("a", "b"), "more-links")
-    if not more.isEmpty():
-        groups = materialized(connected_components(links.union(more)), "groups")
+    far = (1 - F.col("shared") / F.col("total")).alias("far")
+    members = materialized(by_band.join(tested, ["a", "b"]).select("band", F.col("b").alias("id"), far), "band-members")
+    tested = tested.select("a", "b")
+    one_pass, before = members.count(), None
+    for turn in count():
+        left = members.join(groups, "id", "left").select("band", "id", "far", F.coalesce("component", "id").alias("group"))
+        left = materialized(in_open_bands(left), "placed")
+        n_pairs = cost_of_all_pairs(left)
+        LOG.info("turn %d: %d pairs left", turn, n_pairs)
+        # Another pivot for every band, while that is cheaper than all pairs and leaves far fewer of them.
+        pivoting = n_pairs > one_pass and (before is None or n_pairs < before / 2)
+        pairs = pairs_with_pivot(left, turn) if pivoting else pairs_in_reach(left, 1 - percent / 100)
+        now = materialized(compared(pairs.join(tested, ["a", "b"], "left_anti"), sets), "compared")
+        more = now.where(is_link).select("a", "b")
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = materialized(connected_components(links), "groups")
+        if not pivoting:
+            break
+        members, before = left.drop("group"), n_pairs
+        tested = tested.union(now.select("a", "b"))
     classes = classes.join(groups.withColumnRenamed("id", "first"), "first", "left")
     classes = materialized(classes.select(*same_set, F.coalesce("component", "first").alias("component")), "classes")
     component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))

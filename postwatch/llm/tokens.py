@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,6 +29,12 @@ NOT_AFTER_A_CUT = r"\x00-\x20<\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u2
 UNSAFE_SPACE = re.compile(f" (?:[{NOT_AFTER_A_CUT}]|$)")
 SAFE_CUT = re.compile(f" (?=[^{NOT_AFTER_A_CUT}])")
 
+#: Marks that follow words and are tokens of their own in front of a space.
+STOPS = (".", ",")
+
+#: Up to this one, Latin letters never combine with each other, and have one lower-case letter each.
+LAST_LATIN = 0x12F
+
 #: Pieces remembered by one worker before it starts anew; bounds its memory.
 REMEMBERED = 300_000
 
@@ -52,37 +59,64 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = special_as_text
-        self.known: dict[str, bytes | int] = {}
+        self.known: dict[str, bytes] = {}
+        # What the tokenizer's model gets to see of a word's letters, and in front of them after a space.
+        self.mark = self._seen("x")[:-1]
+        self.letters = {ord(c): self._seen(c)[len(self.mark) :] for c in map(chr, range(LAST_LATIN + 1)) if c.isalpha()}
+        self.stops = {stop: packed_ids(self._encode([stop])[0]) for stop in STOPS}
 
     def _encode(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
-    def _learn(self, cut: list[list[str]], lengths_only: bool) -> None:
+    def _seen(self, letter: str) -> str:
+        text, normalizer = f" {letter}", self.tokenizer.normalizer
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)[0][0]
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word of Latin letters after a space: normalizing and splitting treat each letter alone."""
+        found = self.tokenizer.model.tokenize(self.mark + word.translate(self.letters))
+        return array("I", [token.id for token in found]).tobytes()
+
+    def _learn(self, cut: list[list[str]]) -> None:
+        """Encode the pieces that aren't known yet. A full stop or comma after a
+        word is a token of its own, so such words are looked up without it."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set().union(*(pieces[1:] for pieces in cut)).difference(self.known))
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            found = self._encode([" " + piece for piece in part])
-            self.known.update(zip(part, map(len, found) if lengths_only else map(packed_ids, found)))
+        new = set().union(*(pieces[1:] for pieces in cut)).difference(self.known)
+        marked = [piece for piece in new if piece[-1:] in STOPS and piece[:-1].isalpha()]
+        new.difference_update(marked)
+        new.update({piece[:-1] for piece in marked}.difference(self.known))
+        other = []
+        for piece in new:
+            if piece.isalpha() and ord(max(piece)) <= LAST_LATIN:
+                self.known[piece] = self._word(piece)
+            else:
+                other.append(piece)
+        for i in range(0, len(other), 10_000):
+            part = other[i : i + 10_000]
+            self.known.update(zip(part, map(packed_ids, self._encode([" " + piece for piece in part]))))
+        for piece in marked:
+            self.known[piece] = self.known[piece[:-1]] + self.stops[piece[-1]]
 
     def counts(self, texts: Iterable[str]) -> list[int]:
         """Number of tokens of every text."""
         cut = [safe_pieces(text) for text in texts]
-        self._learn(cut, lengths_only=True)
+        self._learn(cut)
         firsts = self._encode([pieces[0] for pieces in cut])
-        return [len(first) + sum(map(self.known.__getitem__, pieces[1:])) for first, pieces in zip(firsts, cut)]
+        return [
+            len(first) + sum(map(len, map(self.known.__getitem__, pieces[1:]))) // 4 for first, pieces in zip(firsts, cut)
+        ]
 
     def ids(self, texts: Iterable[str]) -> list[bytes]:
         """Token ids of every text as little-endian unsigned 32-bit numbers."""
         cut = [safe_pieces(text) for text in texts]
-        self._learn(cut, lengths_only=False)
+        self._learn(cut)
         firsts = self._encode([pieces[0] for pieces in cut])
         return [packed_ids(first) + b"".join(map(self.known.__getitem__, pieces[1:])) for first, pieces in zip(firsts, cut)]
 
 
 def packed_ids(encoding) -> bytes:
-    return np.array(encoding.ids, dtype="<u4").tobytes()
+    return array("I", encoding.ids).tobytes()
 
 
 def tokenizer_json(path: str) -> str:
