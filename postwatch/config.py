@@ -12,10 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Settings tables larger than this are almost certainly not settings; refuse
-# to inline them rather than ship an unbounded list to every task.
-MAX_SETTING_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class WatchConfig:
@@ -45,11 +41,8 @@ class WatchConfig:
             terms.select("term_id", "kind", "term")
             .where(F.col("kind").isin("track", "language", "block") & F.col("term").isNotNull())
             .orderBy("term_id")
-            .limit(MAX_SETTING_ROWS + 1)
             .collect()
         )
-        if len(rows) > MAX_SETTING_ROWS:
-            raise ValueError(f"settings table holds more than {MAX_SETTING_ROWS} terms")
 
         def pick(kind: str) -> tuple[str, ...]:
             seen: dict[str, None] = {}

@@ -6,6 +6,7 @@ higher-order array functions), so it stays inside generated code on the JVM.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -49,9 +50,10 @@ def normalize_term(token: Column) -> Column:
 
 def normalize_term_text(term: str) -> str:
     """The driver-side twin of `normalize_term` for configured terms."""
-    import regex
-
-    return regex.sub(r"\p{P}+$", "", term.lower())
+    term = term.lower()
+    while term and unicodedata.category(term[-1]).startswith("P"):
+        term = term[:-1]
+    return term
 
 
 def hashtag_tokens(body: Column) -> Column:

@@ -9,6 +9,8 @@ partition a hot parent makes too large.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,17 @@ def parent_times(known: DataFrame) -> DataFrame:
     )
 
 
+def created_between(known: DataFrame, replies: DataFrame, lookback_seconds: int) -> DataFrame:
+    """Known posts that some reply may answer within the look-back. The bounds
+    are constants by then, so the filter reaches the scans. A post that also has
+    an earlier copy keeps counting as created at its earliest copy in range."""
+    first, last = replies.agg(F.min("created_at"), F.max("created_at")).first()
+    if first is None:
+        return known.limit(0)
+    floor = first - dt.timedelta(seconds=lookback_seconds)
+    return known.where(F.col("created_at").between(F.lit(floor), F.lit(last)))
+
+
 def response_times(
     posts: DataFrame,
     known: DataFrame,
@@ -47,8 +60,10 @@ def response_times(
     Only replies enter the join; other posts bypass it and are unioned back,
     so the mass of non-replies never lands on one null-key partition.
     """
-    parents = parent_times(known)
     replies = posts.where(F.col("reply_id").isNotNull())
+    if lookback_seconds is not None:
+        known = created_between(known, replies, lookback_seconds)
+    parents = parent_times(known)
     others = posts.where(F.col("reply_id").isNull()).withColumn(
         "response_seconds", F.lit(None).cast("long")
     )

@@ -19,12 +19,14 @@ from postwatch.schema import ENRICHED_COLUMNS, POST_COLUMNS, SNAPSHOT_COLUMNS
 from postwatch.sources.lexicon import Lexicon
 
 
-def enrich_posts(posts: DataFrame, lexicon: Lexicon, known: DataFrame, wrap_days: bool = False) -> DataFrame:
+def enrich_posts(
+    posts: DataFrame, lexicon: Lexicon, known: DataFrame, lookback_seconds: int | None = None, wrap_days: bool = False
+) -> DataFrame:
     """The stored record for each post: source fields, entity lists, reply
     latency against `known` posts, and word-list sentiment. `received_at` is
     carried to order competing writes."""
     _, sentiment = sentiment_columns(F.col("body"), lexicon)
-    timed = response_times(posts, known)
+    timed = response_times(posts, known, lookback_seconds)
     return timed.select(
         "tweet_id",
         "user_id",
@@ -45,22 +47,25 @@ def enrich_posts(posts: DataFrame, lexicon: Lexicon, known: DataFrame, wrap_days
     ).select(*ENRICHED_COLUMNS)
 
 
-def merge_posts(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+def merge_posts(stored: DataFrame | None, incoming: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """One row per key found in either table; the latest incoming row wins.
 
     `incoming` rows carry `received_at` and may carry `batch_id`; a key with
     no incoming row keeps its stored row unchanged. Rewriting the same
-    incoming rows changes nothing.
+    incoming rows changes nothing. With `keep_arrival` the result has
+    `received_at`, and a stored table that has it competes by arrival too, so a
+    folded table doesn't lose to an older delivery that comes later.
     """
     order_cols = [F.lit(1).alias("_src"), F.col("received_at").alias("_at")]
     batch = F.col("batch_id").cast("long") if "batch_id" in incoming.columns else F.lit(0).cast("long")
     new = incoming.select(*POST_COLUMNS, *order_cols, batch.alias("_batch"))
     parts = new
     if stored is not None:
+        arrival = F.col("received_at") if "received_at" in stored.columns else F.lit(None).cast("timestamp")
         old = stored.select(
             *POST_COLUMNS,
-            F.lit(0).alias("_src"),
-            F.lit(None).cast("timestamp").alias("_at"),
+            F.when(arrival.isNotNull(), 1).otherwise(0).alias("_src"),
+            arrival.alias("_at"),
             F.lit(None).cast("long").alias("_batch"),
         )
         parts = old.unionByName(new)
@@ -68,9 +73,9 @@ def merge_posts(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     order = F.struct("_src", "_at", "_batch")
     return (
         parts.groupBy("user_id", "tweet_id")
-        .agg(F.max_by(value, order).alias("_row"))
-        .select("user_id", "tweet_id", "_row.*")
-        .select(*POST_COLUMNS)
+        .agg(F.max_by(value, order).alias("_row"), F.max(order)["_at"].alias("received_at"))
+        .select("user_id", "tweet_id", "_row.*", "received_at")
+        .select(*POST_COLUMNS, *["received_at"] * keep_arrival)
     )
 
 

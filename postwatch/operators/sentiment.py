@@ -1,9 +1,8 @@
 """Word-list sentiment: tokenize, drop stop words, count list words, label.
 
 score = positive count - negative count; above 0 is POSITIVE, below 0
-NEGATIVE, else NEUTRAL. There is no negation handling. Word lists up to
-`MAX_INLINE_WORDS` are inlined as constant sets (no shuffle at all); larger
-lists are matched with a join of exploded tokens against the list.
+NEGATIVE, else NEUTRAL. There is no negation handling. Word lists of any size are
+inlined as constant sets, so scoring never shuffles.
 """
 
 from __future__ import annotations
@@ -66,56 +65,3 @@ def lexicon_sentiment(df: DataFrame, lexicon: Lexicon, body: str = "body", fold:
     score, sentiment = sentiment_columns(F.col(body), lexicon, fold)
     return df.withColumn("score", score).withColumn("sentiment", sentiment)
 
-
-def _joined_counts(df: DataFrame, entries: DataFrame, body: str, fold: bool) -> DataFrame:
-    """Rows of `df` with `_pos` and `_neg` counted by joins, not constants.
-
-    Tokens are exploded with their row, stop words removed by an anti-join
-    and list words matched by a join with the entries; counts are summed per
-    row (partially, per task) and joined back. Rows are numbered once and
-    checkpointed, so both branches see the same numbers even if a task is
-    retried.
-    """
-    rows = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    toks = rows.select("_row", F.explode(word_tokens(F.col(body), folded=fold)).alias("token"))
-    toks = toks.where(F.length("token") >= 2)
-    stop = entries.where(F.col("kind") == "stop").select(F.col("word").alias("_stop")).distinct()
-    toks = toks.join(stop, F.lower(toks["token"]) == stop["_stop"], "left_anti")
-    polar = entries.where(F.col("kind").isin("positive", "negative"))
-    if fold:
-        toks = toks.withColumn("token", F.lower("token"))
-        polar = polar.select(F.lower("word").alias("word"), "kind")
-    polar = polar.select("word", "kind").distinct()
-    hits = (
-        toks.join(polar, toks["token"] == polar["word"])
-        .groupBy("_row")
-        .agg(
-            F.count_if(F.col("kind") == "positive").alias("_pos"),
-            F.count_if(F.col("kind") == "negative").alias("_neg"),
-        )
-    )
-    return (
-        rows.join(hits, "_row", "left")
-        .withColumn("_pos", F.coalesce(F.col("_pos"), F.lit(0)).cast("int"))
-        .withColumn("_neg", F.coalesce(F.col("_neg"), F.lit(0)).cast("int"))
-        .drop("_row")
-    )
-
-
-def lexicon_weights_joined(df: DataFrame, entries: DataFrame, body: str = "body") -> DataFrame:
-    """`lexicon_weights` for word lists too large to inline."""
-    return (
-        _joined_counts(df, entries, body, fold=False)
-        .withColumnRenamed("_pos", "pos_weight")
-        .withColumnRenamed("_neg", "neg_weight")
-    )
-
-
-def lexicon_sentiment_joined(df: DataFrame, entries: DataFrame, body: str = "body", fold: bool = False) -> DataFrame:
-    """`lexicon_sentiment` for word lists too large to inline."""
-    return (
-        _joined_counts(df, entries, body, fold)
-        .withColumn("score", (F.col("_pos") - F.col("_neg")).cast("int"))
-        .withColumn("sentiment", label(F.col("score")))
-        .drop("_pos", "_neg")
-    )

@@ -24,9 +24,12 @@ def brand_accounts(posts: DataFrame, handles: Iterable[str]) -> DataFrame:
     return posts.where(in_set(F.lower(F.col("user_screen_name")), lowered)).select("user_id").distinct()
 
 
-def support_backlog(posts: DataFrame, handles: Iterable[str]) -> DataFrame:
+def support_backlog(posts: DataFrame, handles: Iterable[str], replies: DataFrame | None = None) -> DataFrame:
     """`(tweet_id, user_id, created_at, waiting_seconds)` of unanswered posts.
 
+    Answers are sought in `replies` (user_id, user_screen_name, reply_id): all
+    statuses, as brand accounts rarely name the brand when they answer. Without
+    it, only answers in the post table count.
     `posts` is the post table (one row per author and post id, with
     `user_mentions`). Waiting time runs to the newest post in the table.
     """
@@ -35,8 +38,10 @@ def support_backlog(posts: DataFrame, handles: Iterable[str]) -> DataFrame:
     addressed = posts.where(F.exists("user_mentions", lambda m: in_set(F.lower(m), lowered))).join(
         brand, "user_id", "left_anti"
     )
+    replies = posts if replies is None else replies
+    brand = brand.union(brand_accounts(replies, lowered)).distinct()
     answered = (
-        posts.join(brand, "user_id", "left_semi")
+        replies.join(brand, "user_id", "left_semi")
         .where(F.col("reply_id").isNotNull())
         .select(F.col("reply_id").alias("tweet_id"))
         .distinct()

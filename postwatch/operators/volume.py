@@ -72,11 +72,14 @@ def sentiment_shift_alerts(
         F.col("negative").alias("n"),
     )
     baseline = shifted.groupBy("date").agg(F.sum("p").alias("base_posts"), F.sum("n").alias("base_negative"))
+    # Whole numbers, so that a rise of exactly the jump counts.
+    rise = F.col("negative") * F.col("base_posts") - F.col("base_negative") * F.col("posts")
+    rises = rise * 100 >= F.col("posts") * F.col("base_posts") * round(jump * 100)
     share = F.col("negative") / F.col("posts")
     base_share = F.col("base_negative") / F.col("base_posts")
     return (
         minutes.join(baseline, "date")
-        .where((F.col("posts") >= min_posts) & (F.col("base_posts") > 0) & (share >= base_share + jump))
+        .where((F.col("posts") >= min_posts) & (F.col("base_posts") > 0) & rises)
         .select(
             "date",
             F.col("posts").cast("long").alias("posts"),

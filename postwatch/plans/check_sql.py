@@ -507,7 +507,7 @@ baseline AS (
 SELECT m.date, m.posts, m.negative, m.negative / m.posts AS negative_share,
        b.base_negative / b.base_posts AS baseline_share
 FROM minutes m JOIN baseline b USING (date)
-WHERE m.posts >= 5 AND b.base_posts > 0 AND m.negative / m.posts >= b.base_negative / b.base_posts + 0.2"""
+WHERE m.posts >= 5 AND b.base_posts > 0 AND 5 * (m.negative * b.base_posts - b.base_negative * m.posts) >= m.posts * b.base_posts"""
 
 STATEMENTS = {
     "read_statuses": READ_STATUSES,

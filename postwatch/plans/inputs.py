@@ -16,11 +16,9 @@ from postwatch.operators.filters import on_topic
 from postwatch.sources.labelled import parse_labelled
 from postwatch.operators.sentiment import (
     lexicon_sentiment,
-    lexicon_sentiment_joined,
     lexicon_weights,
-    lexicon_weights_joined,
 )
-from postwatch.sources.lexicon import Lexicon, LexiconTooLarge, read_lexicon
+from postwatch.sources.lexicon import Lexicon, read_lexicon
 from postwatch.session import spread
 from postwatch.sources.statuses import flatten_statuses, read_landed
 
@@ -49,21 +47,12 @@ class Inputs:
         return Lexicon.from_entries(self.lexicon_entries)
 
     def with_sentiment(self, df: DataFrame, fold: bool = False) -> DataFrame:
-        """Add `score` and `sentiment`: inline word sets when the lists are
-        small enough, a join against the lists otherwise."""
-        try:
-            lexicon = self.lexicon
-        except LexiconTooLarge:
-            return lexicon_sentiment_joined(df, self.lexicon_entries, fold=fold)
-        return lexicon_sentiment(df, lexicon, fold=fold)
+        """Add `score` and `sentiment`."""
+        return lexicon_sentiment(df, self.lexicon, fold=fold)
 
     def with_weights(self, df: DataFrame) -> DataFrame:
-        """Add `pos_weight` and `neg_weight`, inline or by join as above."""
-        try:
-            lexicon = self.lexicon
-        except LexiconTooLarge:
-            return lexicon_weights_joined(df, self.lexicon_entries)
-        return lexicon_weights(df, lexicon)
+        """Add `pos_weight` and `neg_weight`."""
+        return lexicon_weights(df, self.lexicon)
 
     def statuses(self, keep_raw_time: bool = False) -> DataFrame:
         """Flattened statuses, every landed row."""

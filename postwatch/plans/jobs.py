@@ -28,7 +28,7 @@ from postwatch.plans.inputs import Inputs
 from postwatch.schema import ENRICHED_COLUMNS, POST_COLUMNS, SNAPSHOT_COLUMNS
 from postwatch.session import new_work_dir
 from postwatch.sources.lexicon import lexicon_conflicts as find_conflicts
-from postwatch.sources.statuses import quarantined_statuses
+from postwatch.sources.statuses import quarantined_statuses, valid_statuses
 from postwatch.streaming.monitor import Monitor
 
 # ---------------------------------------------------------------- statuses
@@ -42,11 +42,13 @@ def read_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine statuses whose creation time or author cannot be read.
 
-    The quarantine is written to its own folder with the reason; the valid
-    rows are what every other job reads onward.
+    The quarantine is written with the reason, and the valid rows are written
+    to a table beside it. Returns the quarantine.
     """
     inputs = Inputs(spark, data_dir)
-    target = new_work_dir(spark, "quarantine")
+    root = new_work_dir(spark, "validated")
+    target = f"{root}/quarantine"
+    valid_statuses(inputs.statuses(keep_raw_time=True)).write.parquet(f"{root}/valid")
     quarantined_statuses(inputs.statuses(keep_raw_time=True)).write.parquet(target)
     return spark.read.parquet(target)
 
@@ -315,7 +317,9 @@ def support_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts mentioning a brand account that no brand account answered,
     with how long they have waited."""
     inputs = Inputs(spark, data_dir)
-    return support.support_backlog(_write_posts(inputs), inputs.config.track)
+    columns = ["user_id", "user_screen_name", "reply_id"]
+    replies = inputs.statuses().select(*columns).unionByName(inputs.post_store().select(*columns))
+    return support.support_backlog(_write_posts(inputs), inputs.config.track, replies)
 
 
 def sentiment_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

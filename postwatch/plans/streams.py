@@ -10,6 +10,7 @@ draining.
 
 from __future__ import annotations
 
+import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,37 +31,44 @@ from postwatch.streaming.monitor import Monitor, drain
 from postwatch.streaming.replay import land_in_arrival_order
 from postwatch.operators.conversation import refresh_repost_counts
 
-# The archive is replayed as REPLAY_BATCHES micro-batches of FILES_PER_BATCH
-# files each, so every batch is read by several tasks.
+# The archive is replayed as REPLAY_BATCHES micro-batches. Each has at least
+# FILES_PER_BATCH files, and more once files would exceed FILE_BYTES.
 REPLAY_BATCHES = 8
 FILES_PER_BATCH = 8
-_landed: dict[tuple[str, str], str] = {}
+FILE_BYTES = 128 << 20
+_landed: dict[tuple[str, str], tuple[str, int]] = {}
 
 
-def _file_stamp(spark: SparkSession, path: str) -> str:
+def _files(spark: SparkSession, path: str) -> tuple[str, int]:
+    """A digest of all files below a path (name, time, length), and their bytes."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    st = fs.getFileStatus(p)
-    return f"{st.getModificationTime()}:{st.getLen()}"
-
-
-def landing(spark: SparkSession, data_dir: str) -> str:
-    """The archive landed as arrival-ordered files; made once per archive."""
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    digest, total = [], 0
+    while found.hasNext():
+        f = found.next()
+        digest.append(f"{f.getPath()}:{f.getModificationTime()}:{f.getLen()}")
+        total += f.getLen()
+    return hashlib.sha256("\n".join(sorted(digest)).encode()).hexdigest(), total
+
+
+def landing(spark: SparkSession, data_dir: str) -> tuple[str, int]:
+    """The archive landed as arrival-ordered files, and how many make a
+    micro-batch. Made once per session, and again when any file changes."""
     source = Inputs(spark, data_dir).path("statuses")
-    key = (source, _file_stamp(spark, source))
-    if key not in _landed:
+    digest, total = _files(spark, source)
+    if (source, digest) not in _landed:
         target = new_work_dir(spark, "landing")
-        land_in_arrival_order(read_landed(spark, source), target, files=REPLAY_BATCHES * FILES_PER_BATCH)
-        _landed[key] = target
-    return _landed[key]
+        per_batch = max(FILES_PER_BATCH, total // (REPLAY_BATCHES * FILE_BYTES) + 1)
+        land_in_arrival_order(read_landed(spark, source), target, files=REPLAY_BATCHES * per_batch)
+        _landed[source, digest] = target, per_batch
+    return _landed[source, digest]
 
 
 def status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flattened statuses as a stream, FILES_PER_BATCH files per micro-batch."""
-    return read_statuses(
-        spark, landing(spark, data_dir), streaming=True, max_files_per_trigger=FILES_PER_BATCH, keep_raw_time=True
-    )
+    """Flattened statuses as a stream, in REPLAY_BATCHES micro-batches."""
+    folder, per_batch = landing(spark, data_dir)
+    return read_statuses(spark, folder, streaming=True, max_files_per_trigger=per_batch, keep_raw_time=True)
 
 
 def _run_monitor(

@@ -46,18 +46,16 @@ def build_session(
     return builder.getOrCreate()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it has fewer
-    partitions than there are cores (a small file read as one task).
+#: A session setting: the number of partitions that scans are dealt to. Useful
+#: where few large row groups would leave most cores idle; unset, scans keep
+#: their own splits.
+SCAN_PARTITIONS = "postwatch.scanPartitions"
 
-    Large inputs already split into many partitions are returned as they
-    are, so this costs nothing at scale; filters and column pruning still
-    reach the scan below the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan to the number of partitions that the session asks for, if any."""
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def _configured_root(spark: SparkSession) -> str | None:

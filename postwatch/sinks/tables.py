@@ -85,16 +85,16 @@ class PostTable:
             rows = self.base.select("user_id", "tweet_id", "created_at").unionByName(rows)
         return rows
 
-    def latest(self) -> DataFrame:
+    def latest(self, keep_arrival: bool = False) -> DataFrame:
         """One row per key: the latest write, or the stored row if none."""
-        return merge_posts(self.base, self.batches.read())
+        return merge_posts(self.base, self.batches.read(), keep_arrival)
 
     def compact(self, target: str, batches_path: str) -> "PostTable":
         """Fold the stored base and every batch into one table at `target`;
         the returned table has that as its base and new batches go to
         `batches_path`. Readers then merge only what arrived since, instead
         of every batch ever written."""
-        self.latest().write.mode("errorifexists").parquet(target)
+        self.latest(keep_arrival=True).write.mode("errorifexists").parquet(target)
         spark = self.batches.spark
         return PostTable(spark, batches_path, base=spark.read.parquet(target)).create()
 

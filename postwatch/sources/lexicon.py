@@ -15,10 +15,6 @@ from postwatch.functions.text import EDGE_SPACE
 
 KINDS = ("positive", "negative", "stop")
 
-# Word lists up to this size are inlined into expressions as constant sets;
-# larger ones are scored by joining exploded tokens against the list.
-MAX_INLINE_WORDS = 50_000
-
 
 def read_lexicon(lines: DataFrame) -> DataFrame:
     """Distinct `(word, kind)` entries of a `(list_name, word)` table."""
@@ -43,29 +39,23 @@ def read_word_files(spark: SparkSession, positive: str, negative: str, stop: str
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The three word sets, held on the driver once their size is checked."""
+    """The three word sets. A language's vocabulary bounds them, not the posts."""
 
     positive: tuple[str, ...]
     negative: tuple[str, ...]
     stop: tuple[str, ...]
 
     @classmethod
-    def from_entries(cls, entries: DataFrame, max_words: int = MAX_INLINE_WORDS) -> "Lexicon":
-        rows = entries.select("word", "kind").limit(max_words + 1).collect()
-        if len(rows) > max_words:
-            raise LexiconTooLarge(len(rows))
+    def from_entries(cls, entries: DataFrame) -> "Lexicon":
+        rows = entries.select("word", "kind").collect()
         by_kind: dict[str, set[str]] = {k: set() for k in KINDS}
         for r in rows:
             by_kind[r["kind"]].add(r["word"])
         return cls(*(tuple(sorted(by_kind[k])) for k in KINDS))
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, max_words: int = MAX_INLINE_WORDS) -> "Lexicon":
-        return cls.from_entries(read_lexicon(lines), max_words)
-
-
-class LexiconTooLarge(ValueError):
-    """The word lists are too large to inline; use the join-based scorer."""
+    def from_lines(cls, lines: DataFrame) -> "Lexicon":
+        return cls.from_entries(read_lexicon(lines))
 
 
 def lexicon_conflicts(entries: DataFrame) -> DataFrame:

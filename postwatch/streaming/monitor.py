@@ -131,7 +131,7 @@ class Monitor:
     def _compact(self, batch_id: int) -> None:
         """Fold every batch up to `batch_id` into the next generation."""
         folded = {
-            "posts": self.posts.latest(),
+            "posts": self.posts.latest(keep_arrival=True),
             "volume": self.volume.totals(),
             "trends": self.trends.counts(),
             "reposts": self.reposts.totals(),
@@ -167,7 +167,7 @@ class Monitor:
         try:
             posts = topical.where(~F.col("is_retweet"))
             if "posts" in self.outputs:
-                self.posts.write(enrich_posts(posts, self.lexicon, self._parents(posts, batch_id)), batch_id)
+                self.posts.write(self._enriched(posts, batch_id), batch_id)
             if "volume" in self.outputs:
                 self.volume.write(post_volume(posts), batch_id)
             if "trends" in self.outputs:
@@ -182,6 +182,9 @@ class Monitor:
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self._compact(batch_id)
 
+    def _enriched(self, posts: DataFrame, batch_id: int) -> DataFrame:
+        return enrich_posts(posts, self.lexicon, self._parents(posts, batch_id), self.lookback_seconds)
+
     def _parents(self, posts: DataFrame, batch_id: int) -> DataFrame:
         """Known posts a reply of this batch may answer: the stored table and
         earlier batches, narrowed to the ids the batch replies to, plus the
@@ -190,7 +193,7 @@ class Monitor:
         With `lookback_seconds`, history is also cut to posts created no
         earlier than the batch's oldest reply minus the look-back, a filter
         that reaches the scans and skips files whose creation times are all
-        older.
+        older. The look-back of each single reply is applied when it is matched.
         """
         wanted = posts.where(F.col("reply_id").isNotNull()).select(F.col("reply_id").alias("tweet_id")).distinct()
         history = self.posts.history(before=batch_id)

@@ -39,7 +39,24 @@ def test_backlog_lists_unanswered_posts_to_brand_accounts(spark):
     assert got == want
 
 
-def brute_alerts(counts, window=60, min_posts=5, jump=0.2):
+def test_a_brand_answer_that_does_not_name_the_brand_counts(spark):
+    posts = spark.createDataFrame(
+        [(1, 1, "client1", T0, None, ["Velora_aide"])],
+        "user_id long, tweet_id long, user_screen_name string, created_at timestamp, reply_id long, user_mentions array<string>",
+    )
+    replies = spark.createDataFrame([(100, "Velora_aide", 1)], "user_id long, user_screen_name string, reply_id long")
+    assert support_backlog(posts, HANDLES).count() == 1
+    assert support_backlog(posts, HANDLES, replies).count() == 0
+
+
+def test_a_rise_of_exactly_one_fifth_alerts(spark):
+    minute = lambda m: T0 + dt.timedelta(minutes=m)
+    rows = [(minute(0), "NEGATIVE", 1), (minute(0), "NEUTRAL", 9), (minute(1), "NEGATIVE", 3), (minute(1), "NEUTRAL", 7)]
+    counts = spark.createDataFrame(rows, "date timestamp, sentiment string, count long")
+    assert [r["negative"] for r in sentiment_shift_alerts(counts).collect()] == [3]
+
+
+def brute_alerts(counts, window=60, min_posts=5):
     per = {}
     for (minute, sentiment), c in counts.items():
         p, n = per.get(minute, (0, 0))
@@ -48,7 +65,7 @@ def brute_alerts(counts, window=60, min_posts=5, jump=0.2):
     for minute, (p, n) in per.items():
         bp = sum(per.get(minute - k, (0, 0))[0] for k in range(1, window + 1))
         bn = sum(per.get(minute - k, (0, 0))[1] for k in range(1, window + 1))
-        if p >= min_posts and bp > 0 and n / p >= bn / bp + jump:
+        if p >= min_posts and bp > 0 and 5 * (n * bp - bn * p) >= p * bp:
             out.append((minute, p, n))
     return sorted(out)
 

@@ -10,7 +10,7 @@ from builders import CONFIG, LEXICON, T0, UTC, landed, status, statuses
 from postwatch.functions.timefmt import format_hms
 from postwatch.functions.text import word_tokens
 from postwatch.operators import conversation, filters, sentiment, trends, volume
-from postwatch.operators.posts import enrich_posts
+from postwatch.operators.posts import enrich_posts, merge_posts
 from postwatch.sources.lexicon import lexicon_conflicts
 from postwatch.sources.statuses import quarantined_statuses
 
@@ -19,14 +19,23 @@ def texts(df, col="body"):
     return [r[col] for r in df.collect()]
 
 
-def test_sentiment_of_complaint_and_thanks(spark):
-    # Both messages are made up for the test.
+def test_sentiment_follows_the_listed_words(spark):
+    # Made up for the test: one listed word among words of no list.
     rows = [
-        status(1, "@Velora_aide iPhone volé, je fais quoi maintenant ?"),
-        status(2, "Merci @Velora_fr depuis que je suis chez vous je suis l'homme le plus heureux"),
+        status(1, "la box affiche panne rouge depuis lundi matin"),
+        status(2, "un technicien ponctuel, merci pour le passage"),
+        status(3, "la boutique ouvre à neuf heures"),
     ]
     out = sentiment.lexicon_sentiment(statuses(spark, rows), LEXICON).orderBy("tweet_id")
-    assert [r["sentiment"] for r in out.collect()] == ["NEGATIVE", "POSITIVE"]
+    assert [r["sentiment"] for r in out.collect()] == ["NEGATIVE", "POSITIVE", "NEUTRAL"]
+
+
+def test_large_word_lists_score_like_small_ones(spark):
+    unused = tuple(f"mot{i}" for i in range(60_000))
+    large = type(LEXICON)(positive=LEXICON.positive + unused, negative=LEXICON.negative, stop=LEXICON.stop)
+    df = statuses(spark, [status(1, "merci"), status(2, "panne nul"), status(3, "rien")])
+    small_rows = sentiment.lexicon_sentiment(df, LEXICON).select("tweet_id", "score").collect()
+    assert sentiment.lexicon_sentiment(df, large).select("tweet_id", "score").collect() == small_rows
 
 
 def test_capitalised_word_misses_and_null_is_neutral(spark):
@@ -53,21 +62,6 @@ def test_word_in_both_lists_and_stop_listed_word_score_zero(spark):
     assert out.first()["score"] == 0
 
 
-def test_join_scorer_equals_inline_scorer(spark):
-    rows = [status(i, t) for i, t in enumerate(["merci nul nul", "super :) top", "panne", None, "Le top le", "x"])]
-    rows.append(rows[0])
-    entries = spark.createDataFrame(
-        [(w, "positive") for w in LEXICON.positive]
-        + [(w, "negative") for w in LEXICON.negative]
-        + [(w, "stop") for w in LEXICON.stop],
-        "word string, kind string",
-    )
-    df = statuses(spark, rows)
-    inline = sentiment.lexicon_sentiment(df, LEXICON).select("tweet_id", "score", "sentiment")
-    joined = sentiment.lexicon_sentiment_joined(df, entries).select("tweet_id", "score", "sentiment")
-    assert sorted(inline.collect()) == sorted(joined.collect())
-
-
 def test_tokenize_example(spark):
     df = statuses(spark, [status(1, "J’ai :) #Top nul! https://x.example/a,b aujourd'hui qu'il")])
     toks = df.select(word_tokens(F.col("body")).alias("t")).first()["t"]
@@ -175,14 +169,36 @@ def test_latency_text(spark):
     assert out[1]["b"] == "01:00:00"
 
 
-def test_reply_four_minutes_later(spark):
-    paris = dt.timezone(dt.timedelta(hours=1))
-    parent = status(3258473, "@Velora_aide Ceci est un test", at=dt.datetime(2015, 11, 30, 18, 23, 49, tzinfo=paris))
-    reply = status(9, "velora", at=dt.datetime(2015, 11, 30, 18, 28, 12, tzinfo=paris), reply_to=3258473)
-    posts = statuses(spark, [parent, reply])
+def test_latency_counts_seconds_across_time_zones(spark):
+    # Made up for the test: the answer is written two hours further east, 1 h 1 min 1 s later.
+    asked = dt.datetime(2026, 3, 2, 22, 30, 0, tzinfo=UTC)
+    east = dt.timezone(dt.timedelta(hours=2))
+    answered = dt.datetime(2026, 3, 3, 1, 31, 1, tzinfo=east)
+    posts = statuses(spark, [status(71, "velora ?", at=asked), status(72, "velora !", at=answered, reply_to=71)])
     out = enrich_posts(posts, LEXICON, posts.select("user_id", "tweet_id", "created_at"))
-    row = out.where("tweet_id = 9").first()
-    assert (row["response_seconds"], row["response_time"]) == (263, "00:04:23")
+    row = out.where("tweet_id = 72").first()
+    assert (row["response_seconds"], row["response_time"]) == (3661, "01:01:01")
+
+
+def test_look_back_applies_to_each_reply(spark):
+    day = dt.timedelta(days=1)
+    rows = [status(1, at=T0), status(2, at=T0 + 5 * day, reply_to=1), status(3, at=T0 - day, reply_to=9)]
+    posts = statuses(spark, rows)
+    out = enrich_posts(posts, LEXICON, posts.select("user_id", "tweet_id", "created_at"), lookback_seconds=3 * 86400)
+    assert out.where("tweet_id = 2").first()["response_seconds"] is None
+
+
+def test_folded_posts_keep_their_arrival(spark):
+    posts = enrich_posts(
+        statuses(spark, [status(1, "new", received=T0 + dt.timedelta(hours=2))]), LEXICON,
+        statuses(spark, []).select("user_id", "tweet_id", "created_at"),
+    )
+    older = enrich_posts(
+        statuses(spark, [status(1, "old", received=T0 + dt.timedelta(hours=1))]), LEXICON,
+        statuses(spark, []).select("user_id", "tweet_id", "created_at"),
+    )
+    folded = merge_posts(None, posts, keep_arrival=True)
+    assert merge_posts(folded, older).first()["body"] == "new"
 
 
 def test_unmatched_replies_keep_rows_with_null_latency(spark):
