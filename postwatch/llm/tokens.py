@@ -48,6 +48,10 @@ def safe_pieces(text: str) -> list[str]:
     return text.split(" ") if UNSAFE_SPACE.search(text) is None else SAFE_CUT.split(text)
 
 
+def is_latin_word(piece: str) -> bool:
+    return piece.isalpha() and ord(max(piece)) <= LAST_LATIN
+
+
 class PieceEncoder:
     """Encodes texts piece by piece with a tokenizer given as JSON text."""
 
@@ -83,12 +87,12 @@ class PieceEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = set().union(*(pieces[1:] for pieces in cut)).difference(self.known)
-        marked = [piece for piece in new if piece[-1:] in STOPS and piece[:-1].isalpha()]
+        marked = [piece for piece in new if piece[-1:] in STOPS and is_latin_word(piece[:-1])]
         new.difference_update(marked)
         new.update({piece[:-1] for piece in marked}.difference(self.known))
         other = []
         for piece in new:
-            if piece.isalpha() and ord(max(piece)) <= LAST_LATIN:
+            if is_latin_word(piece):
                 self.known[piece] = self._word(piece)
             else:
                 other.append(piece)
