@@ -22,7 +22,7 @@ from postwatch.llm.hashing import parts_at_white_space
 from postwatch.llm.string_kernel import landmark_table, text_codes, word_norms, word_starts, word_values
 
 #: Labelled rows and distinct words that training uses at most.
-MOST_ROWS, MOST_WORDS = 4000, 80_000
+MOST_ROWS, MOST_WORDS = 4000, 30_000
 
 MARKED_LANDMARKS, OTHER_LANDMARKS = 96, 160
 CHUNK_BYTES = 1 << 18
@@ -69,14 +69,19 @@ def fit_word_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, n_t
     marked = np.argsort(-excess * (label > 0), kind="stable")[: min(MARKED_LANDMARKS, int((label > 0).sum()))]
     others = np.flatnonzero(label < 0)
     others = others[np.linspace(0, len(others) - 1, min(OTHER_LANDMARKS, len(others))).astype(int)]
-    table = landmark_table([words[i] for i in [*marked, *others]])
+    landmarks = [words[i] for i in [*marked, *others]]
+    groups = [landmarks[i : i + 32] for i in range(0, len(landmarks), 32)]  # bounds the memory for tables
 
-    def kernel(part: list[str]) -> np.ndarray:
+    def kernel(part: list[str], table: np.ndarray) -> np.ndarray:
         codes = text_codes(" ".join(part).encode("utf-8", "surrogatepass"))
         starts = word_starts(codes)
         return word_values(codes, table, starts) / word_norms(codes, starts)[:, None]
 
-    features = np.concatenate([kernel(words[i : i + 2000]) for i in range(0, len(words), 2000)])
+    features = []
+    for group in groups:
+        table = landmark_table(group)
+        features.append(np.concatenate([kernel(words[i : i + 2000], table) for i in range(0, len(words), 2000)]))
+    features = np.concatenate(features, axis=1)
     own = features[[*marked, *others]]
     values, vectors = np.linalg.eigh((own + own.T) / 2)
     large = values > 1e-3 * values.max()
@@ -97,7 +102,9 @@ def fit_word_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, n_t
         machine = step
         if done:
             break
-    return ToxicityModel((table @ (orthogonal @ machine[:-1])).astype(np.float32), float(machine[-1]))
+    share = orthogonal @ machine[:-1]
+    table = sum(landmark_table(group) @ share[32 * i : 32 * i + len(group)] for i, group in enumerate(groups))
+    return ToxicityModel(table.astype(np.float32), float(machine[-1]))
 
 
 def fit_weights(margins: np.ndarray, toxic: np.ndarray) -> np.ndarray:
