@@ -1,5 +1,5 @@
 """Support follow-up: posts addressed to the brand that no brand account
-has answered yet.
+has answered yet, and the share answered in time.
 
 Brand accounts are the authors whose screen name is one of the tracked terms
 (ignoring case), found from the post table itself. A post is addressed to
@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postwatch.functions.text import in_set
+from postwatch.functions.text import in_set, word_tokens
 from postwatch.functions.timefmt import seconds_between
 
 
@@ -53,3 +53,41 @@ def support_backlog(posts: DataFrame, handles: Iterable[str], replies: DataFrame
         "created_at",
         seconds_between(F.lit(newest).cast("timestamp"), F.col("created_at")).cast("long").alias("waiting_seconds"),
     )
+
+
+def response_rate_by_hour(posts: DataFrame, replies: DataFrame, handles: Iterable[str], within_seconds: int = 3600) -> DataFrame:
+    """`(hour, posts, answered, response_rate)` per UTC hour of day.
+
+    Counts the `posts` whose text names a brand account with `@`, each id once at
+    its earliest creation time, and those that a brand account answered within
+    the time. `replies` (user_id, user_screen_name, reply_id, created_at,
+    is_retweet) holds every post that may be an answer or tell a brand account's
+    name. Posts without a creation time are left out.
+    """
+    lowered = [h.lower() for h in handles]
+    brand = brand_accounts(replies, lowered)
+    names = [f"@{h}" for h in lowered]
+    addressed = (
+        posts.where(F.exists(word_tokens(F.col("body")), lambda t: in_set(F.lower(t), names)))
+        .where(F.col("created_at").isNotNull())
+        .join(brand, "user_id", "left_anti")
+        .groupBy("tweet_id")
+        .agg(F.min("created_at").alias("created_at"))
+    )
+    answers = (
+        replies.where("reply_id IS NOT NULL AND NOT is_retweet")
+        .join(brand, "user_id", "left_semi")
+        .select(F.col("reply_id").alias("tweet_id"), F.col("created_at").alias("answered_at"))
+    )
+    waited = seconds_between(F.col("answered_at"), F.col("created_at"))
+    per_post = (
+        addressed.join(answers, "tweet_id", "left")
+        .groupBy("tweet_id", "created_at")
+        .agg(F.coalesce(F.bool_or(waited.between(0, within_seconds)), F.lit(False)).alias("answered"))
+    )
+    hour = F.floor(F.pmod(F.unix_seconds("created_at"), F.lit(86400)) / 3600).cast("int")
+    return (
+        per_post.groupBy(hour.alias("hour"))
+        .agg(F.count(F.lit(1)).alias("posts"), F.count_if("answered").alias("answered"))
+        .withColumn("response_rate", F.col("answered") / F.col("posts"))
+    )

@@ -136,3 +136,15 @@ def hashtag_first_seen(tags: DataFrame, horizon_seconds: int = 3600) -> DataFram
         F.col("first_hour_count").cast("long"),
         F.col("total_count").cast("long"),
     )
+
+
+def sentiment_by_hashtag(posts: DataFrame) -> DataFrame:
+    """`(day, hashtag, positive, neutral, negative)`: posts with each hashtag by
+    their `sentiment`. A post counts once per hashtag, however often it repeats it."""
+    tagged = posts.select(
+        utc_day(F.col("created_at")).alias("day"),
+        F.explode(F.array_distinct(hashtag_tokens(F.col("body")))).alias("hashtag"),
+        "sentiment",
+    )
+    labels = ("POSITIVE", "NEUTRAL", "NEGATIVE")
+    return tagged.groupBy("day", "hashtag").agg(*[F.count_if(F.col("sentiment") == s).alias(s.lower()) for s in labels])

@@ -509,6 +509,76 @@ SELECT m.date, m.posts, m.negative, m.negative / m.posts AS negative_share,
 FROM minutes m JOIN baseline b USING (date)
 WHERE m.posts >= 5 AND b.base_posts > 0 AND 5 * (m.negative * b.base_posts - b.base_negative * m.posts) >= m.posts * b.base_posts"""
 
+_BRAND = """
+names AS (SELECT DISTINCT lower(term) AS name FROM watch_terms WHERE kind = 'track'),
+brand AS (SELECT user_id FROM flat WHERE lower(user_screen_name) IN (SELECT name FROM names)
+          UNION SELECT user_id FROM post_store WHERE lower(user_screen_name) IN (SELECT name FROM names))"""
+
+SHARE_ANSWERED_WITHIN_AN_HOUR = _with(_FLAT, _TOPICAL, _BRAND) + f"""
+, every AS (SELECT tweet_id, user_id, body, created_at FROM posts
+            UNION ALL SELECT tweet_id, user_id, body, created_at FROM post_store),
+addressed AS (
+  SELECT tweet_id, min(created_at) AS since FROM every e
+  WHERE created_at IS NOT NULL AND NOT EXISTS (SELECT 1 FROM brand b WHERE b.user_id = e.user_id)
+    AND list_has_any(list_transform(regexp_extract_all(replace(body, '’', ''''), '{_TOKEN_RE.replace("'", "''")}'),
+                                    lambda t: lower(t)), (SELECT list('@' || name) FROM names))
+  GROUP BY tweet_id),
+answers AS (
+  SELECT reply_id, user_id, created_at FROM flat WHERE created_at IS NOT NULL AND NOT is_retweet
+  UNION ALL SELECT reply_id, user_id, created_at FROM post_store),
+judged AS (
+  SELECT since, EXISTS (SELECT 1 FROM answers r WHERE r.reply_id = a.tweet_id AND r.user_id IN (SELECT user_id FROM brand)
+                     AND epoch(r.created_at) - epoch(a.since) BETWEEN 0 AND 3600) AS ok
+  FROM addressed a)
+SELECT CAST(CAST(floor(epoch(since) / 3600) AS BIGINT) % 24 AS INTEGER) AS hour, count(*) AS posts, count(*) FILTER (WHERE ok) AS answered,
+       count(*) FILTER (WHERE ok) / count(*) AS response_rate
+FROM judged GROUP BY 1"""
+
+SENTIMENT_PER_DAY_AND_HASHTAG = _with(_FLAT, _TOPICAL, _SETS, _tokens("posts"), _SCORE) + f"""
+, tagged AS (
+  SELECT {_DAY.format(c='created_at')} AS day, {_LABEL} AS sentiment,
+         unnest(list_distinct(list_filter(string_split(body, ' '), lambda t: starts_with(t, '#')))) AS hashtag
+  FROM scored)
+SELECT day, hashtag, count(*) FILTER (WHERE sentiment = 'POSITIVE') AS positive,
+       count(*) FILTER (WHERE sentiment = 'NEUTRAL') AS neutral, count(*) FILTER (WHERE sentiment = 'NEGATIVE') AS negative
+FROM tagged GROUP BY day, hashtag"""
+
+STORED_POSTS_RESCORED = _with(_SETS, _tokens("post_store"), _SCORE) + f"""
+SELECT tweet_id, user_id, sentiment AS old_sentiment, {_LABEL} AS sentiment,
+       sentiment IS DISTINCT FROM {_LABEL} AS changed
+FROM scored"""
+
+WORDS_THREE_TIMES_AS_FREQUENT_AS_THE_DAY_BEFORE = _SNAPSHOT + f"""
+, kept_words AS (
+  SELECT CAST(floor(epoch(m.created_at) / 3600) AS BIGINT) AS h,
+         list_distinct(list_transform(list_filter(
+           coalesce(regexp_extract_all(replace(m.body, '’', ''''), '{_TOKEN_RE.replace("'", "''")}'), []::VARCHAR[]),
+           lambda x: length(x) >= 2 AND NOT list_contains(s.stop, lower(x))), lambda x: lower(x))) AS words
+  FROM merged m, sets s WHERE m.created_at IS NOT NULL),
+totals AS (SELECT h, count(*) AS total FROM kept_words GROUP BY h),
+uses AS (SELECT h, word, count(*) AS posts FROM (SELECT h, unnest(words) AS word FROM kept_words) GROUP BY h, word),
+based AS (
+  SELECT u.*, t.total,
+         coalesce((SELECT sum(b.posts) FROM uses b WHERE b.word = u.word AND b.h BETWEEN u.h - 24 AND u.h - 1), 0) AS base_posts,
+         coalesce((SELECT sum(b.total) FROM totals b WHERE b.h BETWEEN u.h - 24 AND u.h - 1), 0) AS base_total
+  FROM uses u JOIN totals t ON t.h = u.h WHERE u.posts >= 10)
+SELECT to_timestamp(h * 3600) AS hour, word, posts, total, CAST(base_posts AS BIGINT) AS base_posts, CAST(base_total AS BIGINT) AS base_total
+FROM based WHERE base_total > 0 AND posts * base_total >= 3 * base_posts * total"""
+
+_LABELLED_TOKENS = """
+bodies AS (SELECT *, text AS body FROM labelled)"""
+
+WORDS_MISSING_FROM_THE_LISTS = _with(_LABELLED, _LABELLED_TOKENS, _SETS, _tokens("bodies")) + """
+, sides AS (SELECT count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label <> 1) AS n FROM labelled),
+uses AS (
+  SELECT word, count(*) FILTER (WHERE label = 1) AS pos_texts, count(*) FILTER (WHERE label <> 1) AS neg_texts
+  FROM (SELECT label, unnest(list_distinct(kept)) AS word FROM toks) GROUP BY word)
+SELECT word, CASE WHEN pos_texts * n >= 2 * neg_texts * p THEN 'positive' ELSE 'negative' END AS kind, pos_texts, neg_texts
+FROM uses, sides
+WHERE p > 0 AND n > 0 AND pos_texts + neg_texts >= 10
+  AND (pos_texts * n >= 2 * neg_texts * p OR neg_texts * p >= 2 * pos_texts * n)
+  AND word NOT IN (SELECT word FROM lex WHERE kind <> 'stop')"""
+
 STATEMENTS = {
     "read_statuses": READ_STATUSES,
     "validate_statuses": QUARANTINED_STATUSES,
@@ -561,6 +631,11 @@ STATEMENTS = {
     "sentiment_shift_alerts": NEGATIVE_SHARE_JUMPS_OVER_TRAILING_HOUR,
     "hashtag_first_seen": HASHTAG_FIRST_USE_AND_FIRST_HOUR,
     "stream_volume": POSTS_PER_MINUTE,
+    "response_rate_by_hour": SHARE_ANSWERED_WITHIN_AN_HOUR,
+    "sentiment_by_hashtag": SENTIMENT_PER_DAY_AND_HASHTAG,
+    "rescore_stored_posts": STORED_POSTS_RESCORED,
+    "surging_words": WORDS_THREE_TIMES_AS_FREQUENT_AS_THE_DAY_BEFORE,
+    "suggest_lexicon_words": WORDS_MISSING_FROM_THE_LISTS,
     "accumulate_volume": POSTS_PER_MINUTE,
     "stream_restart": POSTS_PER_MINUTE,
     "stream_sentiment_volume": POSTS_PER_MINUTE_AND_SENTIMENT,

@@ -17,13 +17,14 @@ from postwatch.functions.timefmt import format_hms, to_minute, to_second
 from postwatch.ml import models
 from postwatch.ml.features import char_ngrams as add_char_ngrams
 from postwatch.ml.features import hashed_counts
-from postwatch.operators import conversation, latency, posts as post_ops, support, trends, volume
+from postwatch.operators import conversation, latency, posts as post_ops, support, trends, volume, words
 from postwatch.operators.filters import (
     branch,
     drop_off_topic as drop_blocked,
     filter_language as keep_languages,
     track_keywords as keep_keywords,
 )
+from postwatch.operators.sentiment import lexicon_sentiment as lexicon_labels
 from postwatch.plans.inputs import Inputs
 from postwatch.schema import ENRICHED_COLUMNS, POST_COLUMNS, SNAPSHOT_COLUMNS
 from postwatch.session import new_work_dir
@@ -205,6 +206,11 @@ def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.hashtag_first_seen(_tags(Inputs(spark, data_dir)))
 
 
+def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive, neutral and negative posts per day and hashtag."""
+    return trends.sentiment_by_hashtag(_scored_posts(Inputs(spark, data_dir)))
+
+
 def heavy_hitter_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.heavy_hitter_hashtags(_tags(Inputs(spark, data_dir)))
 
@@ -322,6 +328,19 @@ def support_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return support.support_backlog(_write_posts(inputs), inputs.config.track, replies)
 
 
+def response_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of posts to brand accounts that got a brand reply within an hour."""
+    inputs = Inputs(spark, data_dir)
+    stored = inputs.post_store()
+    columns = ["user_id", "user_screen_name", "reply_id", "created_at"]
+    replies = inputs.statuses().select(*columns, "is_retweet").unionByName(
+        stored.select(*columns, F.lit(False).alias("is_retweet"))
+    )
+    columns = ["user_id", "tweet_id", "created_at", "body"]
+    posts = inputs.posts().select(*columns).unionByName(stored.select(*columns))
+    return support.response_rate_by_hour(posts, replies, inputs.config.track)
+
+
 def sentiment_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes whose negative share jumps above the trailing hour's."""
     return volume.sentiment_shift_alerts(volume.sentiment_by_minute(_scored_posts(Inputs(spark, data_dir))))
@@ -343,6 +362,25 @@ def repair_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rescore_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored posts with the sentiment that today's word lists give.
+
+    Returns the old and new sentiment of every post.
+    """
+    inputs = Inputs(spark, data_dir)
+    stored = inputs.post_store()
+    inputs.with_sentiment(stored).select(*stored.columns).write.parquet(new_work_dir(spark, "rescored-store"))
+    rescored = inputs.with_sentiment(stored.withColumnRenamed("sentiment", "old_sentiment"))
+    changed = ~F.col("old_sentiment").eqNullSafe(F.col("sentiment"))
+    return rescored.select("tweet_id", "user_id", "old_sentiment", "sentiment", changed.alias("changed"))
+
+
+def surging_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words whose share of an hour's posts is three times that of the day before."""
+    inputs = Inputs(spark, data_dir)
+    return words.surging_words(_write_posts(inputs), inputs.lexicon)
+
+
 def monitor_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monitor once over the whole archive as a single batch.
 
@@ -406,6 +444,19 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.accuracy(score_batch(spark, data_dir))
 
 
+def compare_sentiment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the word lists and the Naive Bayes model label the same held-out texts."""
+    inputs = Inputs(spark, data_dir)
+    scored = lexicon_labels(score_batch(spark, data_dir), inputs.lexicon, body="text")
+    return models.compare_methods(scored.withColumnRenamed("sentiment", "word_lists"))
+
+
+def suggest_lexicon_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that mark positive or negative labelled texts but are in no word list."""
+    inputs = Inputs(spark, data_dir)
+    return words.suggest_lexicon_words(inputs.labelled(), inputs.lexicon)
+
+
 def sample_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.sample_predictions(score_batch(spark, data_dir))
 

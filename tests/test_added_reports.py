@@ -1,4 +1,4 @@
-"""Support backlog and sentiment-shift alerts against brute-force answers
+"""Reports on support, authors, hashtags and words against brute-force answers
 computed here on small made-up rows."""
 
 from __future__ import annotations
@@ -6,8 +6,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from postwatch.operators.support import support_backlog
+from postwatch.ml.models import compare_methods
+from postwatch.operators.support import response_rate_by_hour, support_backlog
 from postwatch.operators.volume import sentiment_shift_alerts
+from postwatch.operators.words import surging_words
+from postwatch.sources.lexicon import Lexicon
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0)
 HANDLES = ("velora", "velora_fr", "velora_aide")
@@ -129,3 +132,51 @@ def test_first_seen_matches_brute_force(spark):
         early = sum(1 for at in times if at < first + dt.timedelta(hours=1))
         want.append((tag, first.replace(second=0), early, len(times)))
     assert got == sorted(want)
+
+
+def test_brand_answers_count_within_the_hour_only(spark):
+    minutes = lambda m: T0 + dt.timedelta(minutes=m)
+    posts = spark.createDataFrame(
+        [
+            (1, 1, minutes(0), "@Velora_aide bonjour"),
+            (1, 1, minutes(5), "@Velora_aide bonjour"),  # a later copy of the same post
+            (2, 2, minutes(1), "bonjour @VELORA_FR"),
+            (3, 3, minutes(2), "@velora_aide_x bonjour"),  # names another account
+            (100, 4, minutes(3), "@velora_fr bonjour"),  # by a brand account
+            (5, 5, None, "@velora_fr bonjour"),
+        ],
+        "user_id long, tweet_id long, created_at timestamp, body string",
+    )
+    replies = spark.createDataFrame(
+        [
+            (100, "Velora_aide", 1, minutes(60), False),
+            (100, "renamed", 2, minutes(62), False),
+            (100, "Velora_aide", 2, minutes(10), True),
+            (7, "client7", 2, minutes(10), False),
+        ],
+        "user_id long, user_screen_name string, reply_id long, created_at timestamp, is_retweet boolean",
+    )
+    assert [tuple(r) for r in response_rate_by_hour(posts, replies, HANDLES).collect()] == [(8, 2, 1, 0.5)]
+
+
+def test_a_word_surges_at_exactly_three_times_its_share(spark):
+    lexicon = Lexicon(positive=(), negative=(), stop=("le",))
+    hour = lambda h: T0 + dt.timedelta(hours=h)
+    rows = [(hour(0), "le réseau")] * 10 + [(hour(0), "bonjour")] * 30
+    rows += [(hour(24), "Réseau réseau")] * 15 + [(hour(24), "bonjour")] * 5 + [(None, "réseau")]
+    posts = spark.createDataFrame(rows, "created_at timestamp, body string")
+    assert [tuple(r) for r in surging_words(posts, lexicon).collect()] == [(hour(24), "réseau", 15, 20, 10, 40)]
+    assert surging_words(posts.limit(0), lexicon).count() == 0
+
+
+def test_both_methods_judge_the_same_texts(spark):
+    rows = [(1.0, 1.0, "NEUTRAL"), (1.0, 0.0, "POSITIVE"), (0.0, 0.0, "NEUTRAL"), (0.0, 0.0, "NEUTRAL")]
+    scored = spark.createDataFrame(rows, "label double, prediction double, word_lists string")
+    assert sorted(tuple(r) for r in compare_methods(scored).collect()) == [
+        ("naive_bayes", "NEGATIVE", "NEGATIVE", 2),
+        ("naive_bayes", "POSITIVE", "NEGATIVE", 1),
+        ("naive_bayes", "POSITIVE", "POSITIVE", 1),
+        ("word_lists", "NEGATIVE", "NEUTRAL", 2),
+        ("word_lists", "POSITIVE", "NEUTRAL", 1),
+        ("word_lists", "POSITIVE", "POSITIVE", 1),
+    ]
