@@ -22,7 +22,7 @@ from postwatch.llm.hashing import parts_at_white_space
 from postwatch.llm.string_kernel import landmark_table, text_codes, word_norms, word_starts, word_values
 
 #: Labelled rows and distinct words that training uses at most.
-MOST_ROWS, MOST_WORDS = 4000, 30_000
+MOST_ROWS, MOST_WORDS = 4000, 80_000
 
 MARKED_LANDMARKS, OTHER_LANDMARKS = 96, 160
 CHUNK_BYTES = 1 << 18
@@ -86,7 +86,7 @@ def fit_word_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, n_t
     values, vectors = np.linalg.eigh((own + own.T) / 2)
     large = values > 1e-3 * values.max()
     orthogonal = vectors[:, large] / np.sqrt(values[large])
-    features = np.c_[features @ orthogonal, np.ones(len(words))]
+    features = np.c_[features @ orthogonal.astype(np.float32), np.ones(len(words), np.float32)]
 
     weight = np.sqrt(seen)
     weight[label > 0] *= 0.05 * weight[label < 0].sum() / weight[label > 0].sum()
@@ -95,9 +95,14 @@ def fit_word_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, n_t
     smooth[-1, -1] = 1e-12
     machine = np.zeros(features.shape[1])
     for _ in range(30):
-        active = label * (features @ machine) < 1
-        weighted = features[active].T * weight[active]
-        step = np.linalg.solve(weighted @ features[active] + smooth, weighted @ label[active])
+        left, right = smooth.copy(), np.zeros(len(machine))
+        for at in range(0, len(words), 8192):  # bounds the memory for copies
+            part, sign = features[at : at + 8192].astype(np.float64), label[at : at + 8192]
+            active = sign * (part @ machine) < 1
+            weighted = part[active].T * weight[at : at + 8192][active]
+            left += weighted @ part[active]
+            right += weighted @ sign[active]
+        step = np.linalg.solve(left, right)
         done = np.abs(step - machine).max() < 1e-6
         machine = step
         if done:
