@@ -7,7 +7,6 @@ so a whole batch of texts needs a fixed number of numpy passes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 
@@ -20,7 +19,7 @@ SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 
 #: Texts above this many characters are fingerprinted in parts.
-LONG_TEXT = 4 << 20
+LONG_TEXT = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -33,17 +32,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@cache
-def _powers(base: int, exponent: int) -> np.ndarray:
-    """base ** 0 .. base ** (2 ** exponent - 1), modulo 2 ** 64."""
-    out = np.ones(1, dtype=np.uint64)
-    for i in range(exponent):
-        out = np.concatenate([out, out * np.uint64(pow(base, 1 << i, 1 << 64))])
-    return out
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    return _powers(base, max(int(n - 1).bit_length(), 10))[:n]
+    """base ** 0 .. base ** (n - 1), modulo 2 ** 64; only the longest table is kept."""
+    table = _POWERS.get(base, np.ones(1, dtype=np.uint64))
+    while len(table) < n:
+        table = np.concatenate([table, table * np.uint64(pow(base, len(table), 1 << 64))])
+    _POWERS[base] = table
+    return table[:n]
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, kept: np.ndarray | None = None) -> np.ndarray:

@@ -1,25 +1,22 @@
 """Near-duplicate grouping: SuperMinHash, banding, verification, union-find.
 
 Texts with the same shingle set form one class and are handled as one text.
-Classes that share a band are candidates. Links are confirmed on the full
-shingle sets. To find all groups without comparing all pairs of a band, each
-band first compares its members with one of them (the pivot); what that links
-is one group already. That is repeated with other pivots while it is cheaper
-than comparing the rest. Only members that are still in different groups are then
-compared with each other, and of those only pairs whose distances to the pivot
-differ by no more than a link allows (Jaccard distance obeys the triangle
-inequality), so no link between groups is lost.
+Classes that share a band are candidates. To find all groups without comparing
+all pairs of a band, its members are first compared with one of them, the pivot;
+what that links is one group already. A link that is still missing has an end
+outside the pivot's group, and then both ends must differ from the pivot in some
+of the same shingles, in more of them the further they are from it. Only pairs
+that share one of their rarest differences are therefore compared, and no link
+between groups is lost. All links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwatch.llm.common import materialized, slices_by_bytes, text_or_empty
@@ -27,13 +24,12 @@ from postwatch.llm.components import connected_components
 from postwatch.llm.hashing import mix, shingle_sets
 from postwatch.llm.minhash import band_keys, superminhash
 
-LOG = logging.getLogger(__name__)
-
 #: With 16 bands of 4 slots, a pair at similarity 0.85 shares no band in about
 #: one of 140,000 cases, and a pair at 0.8 in about one of 5,000.
 BANDS, BAND_ROWS = 16, 4
 
-BATCH_BYTES = 4 << 20
+#: Text that is hashed at a time; the arrays for it take some 50 times as much.
+BATCH_BYTES = 1 << 20
 
 
 def sketches(docs: DataFrame, shingle_words: int, bands: int, band_rows: int) -> DataFrame:
@@ -72,6 +68,12 @@ def full_sets(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
     return docs.join(ids, "id", "left_semi").mapInArrow(sets, "id long, shingles binary")
 
 
+def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """`(a, b, set_a, set_b)`: pairs with the shingle sets of both ids."""
+    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
+    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b")
+
+
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """`(a, b, shared, total)`: sizes of the intersection and union of both shingle sets."""
 
@@ -89,40 +91,90 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 ["a", "b", "shared", "total"],
             )
 
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b").mapInArrow(
-        compare, "a long, b long, shared long, total long"
-    )
+    return with_sets(pairs, sets).mapInArrow(compare, "a long, b long, shared long, total long")
+
 
+def with_pivots(members: DataFrame) -> DataFrame:
+    """`(a, b)`: every member `b` of a band with the band's pivot `a`.
+
+    The pivot is the member whose own bands are the fullest. In a group of edited
+    copies that is one with few edits, which all others are close to.
+    """
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = members.join(sizes, "band")
+    weights = shared.groupBy("id").agg(F.sum("size").alias("weight"))
+    pivots = shared.join(weights, "id").groupBy("band").agg(F.max(F.struct("weight", "id")).alias("pivot"))
+    pairs = shared.join(pivots, "band").select(F.col("pivot.id").alias("a"), F.col("id").alias("b"))
+    return pairs.where("a != b").distinct()
 
-def in_open_bands(placed: DataFrame) -> DataFrame:
-    """The members of bands that are in different groups yet."""
-    bands = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    return placed.join(bands, "band", "left_semi")
 
+def open_members(tested: DataFrame, groups: DataFrame) -> DataFrame:
+    """`(a, b, group, outside)` for pivots that have members outside their group, and others to link them with."""
+    group_of = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"group_{name}"))
+    placed = tested.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+    group = F.coalesce("group_b", "b")
+    placed = placed.select("a", "b", group.alias("group"), (group != F.coalesce("group_a", "a")).alias("outside"))
+    unsettled = placed.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.max("outside").alias("any"))
+    return placed.join(unsettled.where("n > 1 AND any").select("a"), "a", "left_semi")
 
-def cost_of_all_pairs(placed: DataFrame) -> int:
-    """The number of pairs in a band that are in different groups."""
-    by_group = placed.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
-    by_band = by_group.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
-    return int(by_band.agg(F.sum(F.col("n") * F.col("n") - F.col("same")) / 2).first()[0] or 0)
 
+def differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """`(a, b, n_a, n_b, differences)`: set sizes, and the shingles that only one of pivot and member has."""
 
-def pairs_with_pivot(placed: DataFrame, turn: int) -> DataFrame:
-    """Each band's members with one of them, chosen at random, unless they are in its group."""
-    pivots = placed.groupBy("band").agg(F.min_by(F.struct("id", "group"), F.xxhash64("id", "band", F.lit(turn))).alias("p"))
-    pairs = placed.join(pivots, "band").where("group != p.group")
-    return pairs.select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct()
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices_by_bytes([batch], "set_b", BATCH_BYTES):
+                sizes, found = [], []
+                for x, y in zip(part.column("set_a"), part.column("set_b")):
+                    x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (x, y))
+                    sizes.append((len(x), len(y)))
+                    found.append(np.setxor1d(x, y, assume_unique=True).view(np.int64))
+                n_a, n_b = np.array(sizes, dtype=np.int64).reshape(-1, 2).T
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("a"), part.column("b"), pa.array(n_a), pa.array(n_b), pa.array(found, pa.list_(pa.int64()))],
+                    ["a", "b", "n_a", "n_b", "differences"],
+                )
+
+    return with_sets(members.select("a", "b"), sets).mapInArrow(
+        differ, "a long, b long, n_a long, n_b long, differences array<long>"
+    )
 
 
-def pairs_in_reach(placed: DataFrame, reach: float) -> DataFrame:
-    """All pairs of a band that are in different groups and may be close enough for a link."""
-    x, y = placed.alias("x"), placed.alias("y")
+def pairs_by_differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a pivot's members that may be links and aren't in one group yet.
+
+    With D the differences from the pivot, two sets X and Y differ in
+    |Dx| + |Dy| - 2 |Dx & Dy| shingles, and are linked if
+    (100 + percent) * that <= (100 - percent) * (|X| + |Y|). So they need
+    slack(X) + slack(Y) <= 2 * (100 + percent) * |Dx & Dy| common differences,
+    where slack(X) = (100 + percent) * |Dx| - (100 - percent) * |X|. The pivot
+    has the smallest slack of all, and a set that isn't linked to it has more
+    than its opposite. That bounds the common differences from below, and of so
+    many, one must be among the rarest differences of both sets.
+    """
+    each, far, near = 2 * (100 + percent), 100 + percent, 100 - percent
+    found = materialized(differences(members, sets), "differences")
+    elements = found.select("a", "b", F.explode("differences").alias("element"))
+    counts = elements.groupBy("a", "element").agg(F.count(F.lit(1)).alias("n"))
+    rarest_first = Window.partitionBy("a", "b").orderBy("n", "element")
+    ranked = elements.join(counts, ["a", "element"]).withColumn("before", F.row_number().over(rarest_first) - 1)
+    sizes = found.select("a", "b", "n_a", F.size("differences").alias("n_diff"), "n_b").join(members, ["a", "b"])
+    sizes = sizes.withColumn("slack", far * F.col("n_diff") - near * F.col("n_b"))
+    # The common differences needed with any set outside the pivot's group, and with any set at all.
+    need = lambda more: F.greatest(F.ceil((F.col("slack") + more) / each), F.lit(1))
+    sizes = sizes.select(
+        "a", "b", "group", "outside", "slack", "n_diff",
+        need(near * F.col("n_a") + 1).alias("need_outside"),
+        need(-near * F.col("n_a")).alias("need_any"),
+    )
+    rows = ranked.where("n > 1").join(sizes, ["a", "b"]).withColumn("left", F.col("n_diff") - F.col("before"))
+    rows = materialized(rows.where("left >= need_outside OR (outside AND left >= need_any)"), "rare-differences")
+    x, y = rows.where("outside AND left >= need_any").alias("x"), rows.where("left >= need_outside").alias("y")
+    enough = F.col("x.slack") + F.col("y.slack") <= each * F.least("x.left", "y.left")
     return (
-        x.join(y, F.col("x.band") == F.col("y.band"))
-        .where("x.id < y.id AND x.group != y.group")
-        .where(F.abs(F.col("x.far") - F.col("y.far")) <= reach + 1e-9)
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        x.join(y, (F.col("x.a") == F.col("y.a")) & (F.col("x.element") == F.col("y.element")))
+        .where(enough & (F.col("x.group") != F.col("y.group")))
+        .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b"))
         .distinct()
     )
 
@@ -159,39 +211,19 @@ def find_near_duplicates(
         .distinct(),
         "band-members",
     )
-    pivots = members.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
-    by_band = members.join(pivots.drop("last"), "band").where("id > a").select("band", "a", F.col("id").alias("b"))
-    by_band = materialized(by_band, "by-pivot")
-    pairs = by_band.select("a", "b").distinct()
+    pairs = materialized(with_pivots(members), "by-pivot")
     sets = materialized(
         full_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), shingle_words), "shingles"
     )
-    tested = materialized(compared(pairs, sets), "compared")
     is_link = F.col("shared") * 100 >= F.col("total") * percent
-    links = tested.where(is_link).select("a", "b")
+    links = materialized(compared(pairs, sets).where(is_link).select("a", "b"), "links")
     groups = materialized(connected_components(links), "groups")
 
-    far = (1 - F.col("shared") / F.col("total")).alias("far")
-    members = materialized(by_band.join(tested, ["a", "b"]).select("band", F.col("b").alias("id"), far), "band-members")
-    tested = tested.select("a", "b")
-    one_pass, before = members.count(), None
-    for turn in count():
-        left = members.join(groups, "id", "left").select("band", "id", "far", F.coalesce("component", "id").alias("group"))
-        left = materialized(in_open_bands(left), "placed")
-        n_pairs = cost_of_all_pairs(left)
-        LOG.info("turn %d: %d pairs left", turn, n_pairs)
-        # Another pivot for every band, while that is cheaper than all pairs and leaves far fewer of them.
-        pivoting = n_pairs > one_pass and (before is None or n_pairs < before / 2)
-        pairs = pairs_with_pivot(left, turn) if pivoting else pairs_in_reach(left, 1 - percent / 100)
-        now = materialized(compared(pairs.join(tested, ["a", "b"], "left_anti"), sets), "compared")
-        more = now.where(is_link).select("a", "b")
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = materialized(connected_components(links), "groups")
-        if not pivoting:
-            break
-        members, before = left.drop("group"), n_pairs
-        tested = tested.union(now.select("a", "b"))
+    unsettled = materialized(open_members(pairs, groups), "unsettled")
+    more = compared(materialized(pairs_by_differences(unsettled, sets, percent), "pairs"), sets)
+    more = materialized(more.where(is_link).select("a", "b"), "links")
+    if not more.isEmpty():
+        groups = materialized(connected_components(links.union(more)), "groups")
     classes = classes.join(groups.withColumnRenamed("id", "first"), "first", "left")
     classes = materialized(classes.select(*same_set, F.coalesce("component", "first").alias("component")), "classes")
     component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))
