@@ -43,16 +43,8 @@ def test_signatures_estimate_similarity():
     assert np.isinf(superminhash(np.zeros(0, np.uint64))).all()
 
 
-def test_near_duplicates_equal_brute_force(spark, documents):
-    rng = random.Random(4)
-    texts = [None, "", " \n", "one two", "One TWO", "one"]
-    for _ in range(6):
-        base = words(rng, 120)
-        for _ in range(12):
-            copy = list(base)
-            for _ in range(rng.randrange(6)):
-                copy[rng.randrange(120)] = "changed" + str(rng.random())
-            texts.append(" ".join(copy))
+def brute_force_groups(texts):
+    """Shingle sets of three words, and the smallest document each one reaches over links of 85 %."""
     shingles = []
     for t in texts:
         w = (t or "").lower().split()
@@ -63,12 +55,48 @@ def test_near_duplicates_equal_brute_force(spark, documents):
             if shingles[a] and 100 * len(shingles[a] & shingles[b]) >= 85 * len(shingles[a] | shingles[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
+    return shingles, group
+
+
+def test_near_duplicates_equal_brute_force(spark, documents):
+    rng = random.Random(4)
+    texts = [None, "", " \n", "one two", "One TWO", "one"]
+    for _ in range(6):
+        base = words(rng, 120)
+        for _ in range(12):
+            copy = list(base)
+            for _ in range(rng.randrange(6)):
+                copy[rng.randrange(120)] = "changed" + str(rng.random())
+            texts.append(" ".join(copy))
+    shingles, group = brute_force_groups(texts)
     got = {r["doc_id"]: r for r in find_near_duplicates(documents(texts), 85, 3).collect()}
     assert [got[i]["component_id"] for i in range(len(texts))] == group
     assert [got[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in shingles]
     assert find_near_duplicates(documents([])).count() == 0
 
 
+def test_links_outside_the_pivots_group_are_found(spark, documents):
+    rng = random.Random(9)
+    base, texts = words(rng, 150), []
+    for branch in range(12):
+        # Edits, cuts and insertions that a branch shares take it away from the
+        # base; its members differ little from each other.
+        shared = list(base)
+        for _ in range(rng.randrange(3, 9)):
+            at = rng.randrange(len(shared))
+            shared[at : at + rng.randrange(2)] = words(rng, rng.randrange(3))
+        for _ in range(10):
+            copy = list(shared)
+            for _ in range(rng.randrange(4)):
+                copy[rng.randrange(len(copy))] = rng.choice(base)
+            texts.append(" ".join(copy))
+    group = brute_force_groups(texts)[1]
+    assert 1 < len(set(group)) < len(texts)
+    # Bands of one slot make candidates of all pairs that could be linked.
+    found = find_near_duplicates(documents(texts), 85, 3, bands=64, band_rows=1).collect()
+    assert [r["component_id"] for r in sorted(found, key=lambda r: r["doc_id"])] == group
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (5, 5)], "a long, b long")
     found = {r["id"]: r["component"] for r in connected_components(edges).collect()}
