@@ -77,16 +77,17 @@ def fit_word_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, n_t
         starts = word_starts(codes)
         return word_values(codes, table, starts) / word_norms(codes, starts)[:, None]
 
-    features = []
-    for group in groups:
-        table = landmark_table(group)
-        features.append(np.concatenate([kernel(words[i : i + 2000], table) for i in range(0, len(words), 2000)]))
-    features = np.concatenate(features, axis=1)
-    own = features[[*marked, *others]]
+    own = np.concatenate([kernel(landmarks, landmark_table(group)) for group in groups], axis=1)
     values, vectors = np.linalg.eigh((own + own.T) / 2)
     large = values > 1e-3 * values.max()
     orthogonal = vectors[:, large] / np.sqrt(values[large])
-    features = np.c_[features @ orthogonal.astype(np.float32), np.ones(len(words), np.float32)]
+    # Kernel values are added up in their orthogonal form, so that only one array of this size exists.
+    features = np.zeros((len(words), orthogonal.shape[1] + 1), np.float32)
+    features[:, -1] = 1
+    for i, group in enumerate(groups):
+        table, turn = landmark_table(group), orthogonal[32 * i : 32 * i + len(group)].astype(np.float32)
+        for at in range(0, len(words), 2000):
+            features[at : at + 2000, :-1] += kernel(words[at : at + 2000], table) @ turn
 
     weight = np.sqrt(seen)
     weight[label > 0] *= 0.05 * weight[label < 0].sum() / weight[label > 0].sum()
