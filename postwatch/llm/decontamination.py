@@ -2,8 +2,9 @@
 
 Words are reduced to templates: numbers, names and units become typed
 placeholders. Windows of template words are joined by hash with those of the
-benchmark. For each document and item, the values behind placeholders must then
-correspond: if an item says 7 twice, the document must repeat its number too.
+benchmark. Matches are then judged for each place in a document where an item
+may stand. There the values behind placeholders must correspond: if an item says
+7 twice, the document must repeat its number too.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ SIEVE_BITS = 1 << 22
 
 LONG_TEXT = 4 << 20
 
+#: Longer items count as this many words when their matches are grouped by place.
+LONG_ITEM = 64
+
 
 def folded_case(data: np.ndarray) -> np.ndarray:
     """UTF-8 bytes with A-Z and the accented Latin-1 capitals lower-cased."""
@@ -134,6 +138,24 @@ def sieve_of(windows: DataFrame) -> np.ndarray:
     return sieve.view(np.uint64)
 
 
+def by_occurrence(matches: DataFrame) -> DataFrame:
+    """Every match once for each occurrence of its item that it may belong to, as `occurrence`.
+
+    All matches of an unbroken copy have the same shift: place in the document
+    minus place in the item. Insertions and swapped parts move it. So matches
+    are grouped by equal shifts, then by shifts up to half an item apart, which
+    keeps copies that follow each other separate, then by shifts up to two items
+    apart. Ranges of shifts overlap by half, so that none cuts an occurrence.
+    """
+    shift = F.col("place") - F.col("item_place")
+    length = F.least("item_words", F.lit(LONG_ITEM))
+    groups = [F.struct(F.lit(0).alias("slack"), shift.alias("at"))]
+    for slack, half in ((1, length / 2), (4, length * 2)):
+        at = F.floor(shift / half)
+        groups += [F.struct(F.lit(slack).alias("slack"), x.alias("at")) for x in (at - 1, at)]
+    return matches.withColumn("occurrence", F.explode(F.array(*groups)))
+
+
 def find_benchmark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -147,10 +169,11 @@ def find_benchmark_leaks(
     """Documents that contain benchmark items: one row per document that does.
 
     Returns the id, `items` (their ids as text), `coverage` (the largest share
-    of an item's windows found) and `changed` (values behind placeholders
-    differ from the item's). A document contains an item if it has at least
-    `coverage` of its windows, or `long_match` of them, and if at least four
-    fifths of the placeholder values correspond one to one. Items with fewer
+    of an item's windows found in one place) and `changed` (values behind
+    placeholders differ from the item's in some copy). A document contains an
+    item if one place in it has at least `coverage` of the item's windows, or
+    `long_match` of them, and if at least four fifths of the placeholder values
+    there correspond one to one. Other copies beside it don't matter. Items with fewer
     than `window_words` words, or without a window that has more words than
     placeholders, can't be told from chance and are never reported. Null texts
     and rows without an id are never reported. Other columns are ignored.
@@ -163,27 +186,36 @@ def find_benchmark_leaks(
     found = template_windows(texts, window_words, sieve_of(wanted))
     usable = wanted.groupBy("id").agg(F.count(F.lit(1)).alias("usable"))
     items = wanted.join(usable, "id").select(
-        F.col("id").alias("item"), F.col("place").alias("item_place"), "usable", "key", F.col("slots").alias("item_slots")
+        F.col("id").alias("item"),
+        F.col("place").alias("item_place"),
+        (F.col("windows") + window_words - 1).alias("item_words"),
+        "usable",
+        "key",
+        F.col("slots").alias("item_slots"),
     )
     matches = materialized(found.join(items, "key"), "benchmark-matches")
+
+    def covered(rows: DataFrame, *keys: str) -> DataFrame:
+        counts = rows.groupBy(*keys).agg(F.countDistinct("item_place").alias("n"), F.first("usable").alias("usable"))
+        counts = counts.withColumn("coverage", F.col("n") / F.col("usable"))
+        return counts.where((F.col("coverage") >= coverage) | (F.col("n") >= long_match)).select(*keys, "coverage")
+
+    # Few documents have enough of an item anywhere; only their matches are grouped by place.
     pair = ["id", "item"]
-    covered = matches.groupBy(*pair).agg(
-        F.countDistinct("item_place").alias("n"), F.first("usable").alias("usable")
-    )
-    covered = covered.withColumn("coverage", F.col("n") / F.col("usable"))
-    covered = covered.where((F.col("coverage") >= coverage) | (F.col("n") >= long_match))
+    likely = by_occurrence(matches.join(covered(matches, *pair).select(*pair), pair, "left_semi"))
+    place = [*pair, "occurrence"]
     slot = F.explode(F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours")))
     values = (
-        matches.select(*pair, slot.alias("slot"))
+        likely.select(*place, slot.alias("slot"))
         .where("slot.theirs != 0")
-        .groupBy(*pair, "slot.theirs", "slot.ours")
+        .groupBy(*place, "slot.theirs", "slot.ours")
         .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(*pair, "theirs")
+        .groupBy(*place, "theirs")
         .agg(F.max("n").alias("agreed"), F.sum("n").alias("all"), F.max(F.col("theirs") != F.col("ours")).alias("changed"))
-        .groupBy(*pair)
+        .groupBy(*place)
         .agg((F.sum("agreed") / F.sum("all")).alias("agreed"), F.max("changed").alias("changed"))
     )
-    leaks = covered.join(values, pair, "left").where(F.coalesce("agreed", F.lit(1.0)) >= 0.8)
+    leaks = covered(likely, *place).join(values, place, "left").where(F.coalesce("agreed", F.lit(1.0)) >= 0.8)
     return leaks.groupBy(F.col("id").alias(id_col)).agg(
         F.sort_array(F.collect_set("item")).alias("items"),
         F.max("coverage").alias("coverage"),

@@ -47,6 +47,26 @@ def test_leaks_are_found_with_other_numbers_but_not_with_contradicting_ones(spar
     assert rows[0]["items"] == ["3"]
 
 
+def test_leaks_are_judged_at_each_place_of_a_document(spark, documents):
+    item = "a farmer sells 7 boxes of ripe apples and keeps 7 more boxes in the barn so how many are there"
+    words = item.split()
+    filler = lambda n, at: " ".join(f"w{chr(97 + i % 26)}{chr(97 + at)}" for i in range(n))
+    plain = "one two three four five six seven eight nine ten red blue green black white pink grey brown gold lime teal plum rose sand"
+    half = plain.split()
+    texts = [
+        " ".join(item.replace("7", n) for n in ("7", "12", "5", "31")),
+        " ".join([item.replace("7", "12", 1), item, item.replace("7", "3", 1)]),
+        " ".join([item.replace("7", "12", 1), item.replace("7", "3", 1)]),
+        " ".join(" ".join(words[i : i + 5]) + " " + filler(300, i) for i in range(len(words) - 4)),
+        " ".join(half[12:] + half[:12]),
+        " ".join(half[:12]) + " " + filler(30, 1) + " " + " ".join(half[12:]),
+    ]
+    benchmark = spark.createDataFrame([(3, item), (4, plain)], "item_id long, text string")
+    rows = {r["doc_id"]: r for r in find_benchmark_leaks(documents(texts), benchmark).collect()}
+    assert {i: r["items"] for i, r in rows.items()} == {0: ["3"], 1: ["3"], 4: ["4"], 5: ["4"]}
+    assert rows[0]["coverage"] == rows[1]["coverage"] == 1
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     vocabulary = {"en": "the with house water think shall".split(), "de": "der mit haus wasser denken schön".split()}
