@@ -2,7 +2,8 @@
 
 Two words are alike if they share many subsequences of three characters. A
 subsequence may skip characters; each step that it spans weighs `DECAY`. So a
-word keeps most of its likeness when characters are inserted or changed. The
+word keeps most of its likeness when characters are inserted or changed. Signs
+between letters don't count as characters, however many there are. The
 kernel is a dot product over all subsequences, hence any weighted sum of
 kernel values with fixed words (landmarks) is one table with an entry for each
 subsequence, and scoring a text costs the same for any number of landmarks.
@@ -18,7 +19,7 @@ DECAY, LONGEST_STEP = 0.5, 2
 STEPS = [(a, b) for a in range(1, LONGEST_STEP + 1) for b in range(1, LONGEST_STEP + 1)]
 REACH = 2 * LONGEST_STEP
 
-#: Characters count as one of 64 codes: 0 may only be skipped, 63 is the border of a word.
+#: Characters count as one of 64 codes: 0 is left out, 63 is the border of a word.
 BORDER = 63
 CODES = np.zeros(256, dtype=np.int32)
 CODES[ord("a") : ord("z") + 1] = np.arange(1, 27)
@@ -30,15 +31,15 @@ CODES[SEPARATOR] = BORDER
 
 
 def text_codes(text: bytes) -> np.ndarray:
-    """Codes of a text with a border at both ends. Single characters between
-    white space are joined, so that a spelled-out word is one word."""
+    """Codes of a text with a border at both ends, without its signs. Single characters
+    between white space are joined, so that a spelled-out word is one word."""
     data = np.frombuffer(b" " + text + b" ", dtype=np.uint8)
     codes = CODES[data]
     border = codes == BORDER
     if len(codes) > 4:
         lone = border[2:-2] & border[:-4] & border[4:] & ~border[1:-3] & ~border[3:-1]
         codes[2:-2][lone] = 0
-    return codes
+    return codes[codes > 0]
 
 
 def subsequences(codes: np.ndarray):

@@ -90,6 +90,8 @@ def test_toxicity_of_held_out_texts_with_disguised_insults(spark):
     model = train_toxicity(spark.createDataFrame([*rows, (999, None, 1)], "doc_id long, text string, toxic int"))
     new = [(i, text(i % 2)) for i in range(60)]
     new += [(70, " ".join(plain[:9]) + " grum.blod snark-fip blot_wick"), (71, None), (72, "")]
+    new += [(80 + n, " ".join([*plain[:9], *(("-" * n).join(w) for w in bad)])) for n in range(1, 5)]
     got = {r["doc_id"]: r["score"] for r in score_toxicity(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
     assert sum((got[i] >= 0.3) == bool(i % 2) for i in range(60)) >= 57
     assert got[70] >= 0.3 and got[71] < 0.3 and got[72] == got[71]
+    assert all(got[80 + n] >= 0.3 for n in range(1, 5))
