@@ -91,20 +91,42 @@ RUN_PART = re.compile(rf"(?P<digit>{_DIGIT})|(?P<sign>{_SIGN})|[ ,-]+", re.IGNOR
 
 _OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
 BRACKETED = re.compile(rf"{_OPEN}(?:(?P<at>at|@|arobase|arroba|klammeraffe)|(?P<dot>dot|\.|{_SIGN[5:]})){_CLOSE}", re.IGNORECASE)
-#: "name at host dot example"; a bare "at" counts only in front of a spelled dot.
-SPOKEN = re.compile(r"[A-Za-z0-9._%+-]( +at +)[A-Za-z0-9-]+(?:( +dot +)[A-Za-z0-9-]+)(?:( +dot +)[A-Za-z0-9-]+)?", re.IGNORECASE)
+#: What stands for "@" in "name at host dot example".
+SPOKEN_AT = re.compile(rf"(?<=[A-Za-z0-9._%+-])(?:(?P<bare> +at +)|@|{_OPEN}(?:at|@){_CLOSE})(?=[A-Za-z0-9-])", re.IGNORECASE)
+#: A part of a host and the spelled dot after it; the same for names, in reversed text.
+HOST_DOT = re.compile(r"[A-Za-z0-9.-]+( +dot +)(?=[A-Za-z0-9-])", re.IGNORECASE)
+NAME_DOT_REVERSED = re.compile(r"[A-Za-z0-9._%+-]+( +tod +)(?=[A-Za-z0-9._%+-])", re.IGNORECASE)
 
 Edit = tuple[int, int, str]  # source start, source end, replacement
 
 
+def spelled_dots(pattern: re.Pattern, text: str, at: int) -> Iterator[tuple[int, int]]:
+    """The spelled dots between the words that follow each other from `at` on."""
+    while found := pattern.match(text, at):
+        yield found.span(1)
+        at = found.end()
+
+
+def spoken_addresses(text: str) -> Iterator[Edit]:
+    """Rewrites for addresses with spelled dots; a bare "at" counts only in front of one."""
+    reverse, size = text[::-1], len(text)
+    for m in SPOKEN_AT.finditer(text):
+        after = list(spelled_dots(HOST_DOT, text, m.end()))
+        if m["bare"] and not after:
+            continue
+        before = [(size - b, size - a) for a, b in spelled_dots(NAME_DOT_REVERSED, reverse, size - m.start())]
+        if m[0] != "@":
+            yield *m.span(), "@"
+        yield from ((*dot, ".") for dot in before + after)
+
+
 def disguises(text: str) -> list[Edit]:
     """The rewrites that undo disguises, in order and not overlapping."""
     edits: list[Edit] = []
     if "[" in text or "(" in text or "{" in text or "<" in text:
         edits += [(m.start(), m.end(), "@" if m["at"] else ".") for m in BRACKETED.finditer(text)]
     if re.search(" dot ", text, re.IGNORECASE):
-        for m in SPOKEN.finditer(text):
-            edits += [(*m.span(i), "@" if i == 1 else ".") for i in (1, 2, 3) if m[i]]
+        edits += spoken_addresses(text)
     for run in DIGIT_RUN.finditer(text):
         for m in RUN_PART.finditer(text, *run.span()):
             sign = "+" if (m["sign"] or "").lower() == "plus" else "."

@@ -15,6 +15,12 @@ def test_spans_point_at_source_characters(spark, documents):
     cases = {
         "é mail a.b@x.example.com!": [("email", "a.b@x.example.com", False)],
         "bob at mail dot example dot org said": [("email", "bob at mail dot example dot org", True)],
+        "bob at a dot b dot c dot org": [("email", "bob at a dot b dot c dot org", True)],
+        "ask john dot m dot smith at mail dot com, please": [("email", "john dot m dot smith at mail dot com", True)],
+        "bob@mail dot com": [("email", "bob@mail dot com", True)],
+        "bob [at] mail dot com": [("email", "bob [at] mail dot com", True)],
+        "jo dot b@mail.com": [("email", "jo dot b@mail.com", True), ("email", "b@mail.com", False)],
+        "look at the dot": [],
         "bob [at] mail (dot) org": [("email", "bob [at] mail (dot) org", True)],
         "4111 1111 1111 1111 and 4111 1111 1111 1112": [("card", "4111 1111 1111 1111", False)],
         "10.0.0.255 10.0.0.256": [("ip", "10.0.0.255", False)],
