@@ -35,14 +35,16 @@ def parent_times(known: DataFrame) -> DataFrame:
 
 
 def created_between(known: DataFrame, replies: DataFrame, lookback_seconds: int) -> DataFrame:
-    """Known posts that some reply may answer within the look-back. The bounds
-    are constants by then, so the filter reaches the scans. A post that also has
-    an earlier copy keeps counting as created at its earliest copy in range."""
+    """All copies of the known posts that some reply may answer within the look-back.
+
+    A post counts as created at its earliest copy, which may lie before the
+    look-back. So creation times in range only choose the ids."""
     first, last = replies.agg(F.min("created_at"), F.max("created_at")).first()
     if first is None:
         return known.limit(0)
     floor = first - dt.timedelta(seconds=lookback_seconds)
-    return known.where(F.col("created_at").between(F.lit(floor), F.lit(last)))
+    ids = known.where(F.col("created_at").between(F.lit(floor), F.lit(last))).select("tweet_id")
+    return known.join(ids, "tweet_id", "left_semi")
 
 
 def response_times(

@@ -232,6 +232,15 @@ def test_lookback_bounds_parents(spark):
     assert bounded == {1: None, 2: None, 3: 2 * 86400, 4: None}
 
 
+def test_lookback_counts_a_parent_from_its_earliest_copy(spark):
+    reply = status(2, at=T0 + dt.timedelta(days=4), reply_to=1)
+    copies = [status(1, at=T0), status(1, at=T0 + dt.timedelta(days=3))]
+    posts = statuses(spark, [reply])
+    known = statuses(spark, [*copies, reply]).select("user_id", "tweet_id", "created_at")
+    bounded = conversation.response_times(posts, known, lookback_seconds=3 * 86400).collect()
+    assert [r["response_seconds"] for r in bounded] == [None]
+
+
 def test_latest_repost_total_wins_even_if_lower(spark):
     rows = [
         status(10, "velora", user_id=5),
