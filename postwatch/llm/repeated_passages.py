@@ -1,10 +1,10 @@
 """Removal of passages that an earlier document already has.
 
-Two windows of `threshold` bytes are compared the way a depth-limited radix
-sort does it: suffixes are grouped by their most significant digit first, and
-only groups that still hold suffixes of several documents are split further, by
-a second digit that covers the whole window. Equal groups are then exactly the
-repeated windows, and nothing is ever ordered beyond the threshold.
+Windows of `threshold` bytes are grouped by equal fingerprints, called digits
+here, in two steps: by a digit for a part of the window first, and only groups
+that still hold windows of several documents are split further, by a second
+digit that covers the whole window. Windows are never ordered by their bytes,
+and equal fingerprints are taken for equal windows without comparing the bytes.
 
 The first digit is a 16-byte string inside the window (its minimizer, chosen
 by content, so equal windows choose the same one). Copies of whole texts are
