@@ -6,6 +6,7 @@ so a whole batch of texts needs a fixed number of numpy passes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,8 @@ _BYTE_VALUES = np.random.default_rng(20).integers(0, 1 << 64, 256, dtype=np.uint
 #: Bytes that separate words: the space, and tab to carriage return.
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+_SEPARATORS = [bytes([x]) for x in np.flatnonzero(SEPARATOR).tolist()]
+_ANY_SEPARATOR = re.compile(b"[" + b"".join(_SEPARATORS) + b"]")
 
 #: Texts above this many characters are fingerprinted in parts.
 LONG_TEXT = 1 << 20
@@ -79,15 +82,17 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def parts_at_white_space(text: bytes, limit: int) -> Iterator[bytes]:
+def parts_at_white_space(text: bytes, limit: int, whole_words: bool = False) -> Iterator[bytes]:
     """A text in parts that begin at white space, so that memory doesn't depend on its length.
 
-    Only a word longer than the limit is cut.
+    Only a word longer than the limit is cut; with `whole_words` its part grows instead.
     """
     at = 0
     while len(text) - at > limit:
-        cut = max(text.rfind(c, at + 1, at + limit) for c in (b" ", b"\n"))
-        cut = cut if cut > 0 else at + limit
+        cut = max(text.rfind(c, at + 1, at + limit) for c in _SEPARATORS)
+        if cut < 0:
+            end = _ANY_SEPARATOR.search(text, at + limit) if whole_words else None
+            cut = end.start() if end else len(text) if whole_words else at + limit
         yield text[at:cut]
         at = cut
     yield text[at:]
@@ -115,7 +120,7 @@ def sequence_hashes(words: np.ndarray, size: int) -> np.ndarray:
 def word_hashes(text: str) -> np.ndarray:
     """Fingerprints of a text's words with A-Z lower-cased, for a text of any length."""
     found = []
-    for part in parts_at_white_space(text.encode("utf-8", "surrogatepass"), LONG_TEXT):
+    for part in parts_at_white_space(text.encode("utf-8", "surrogatepass"), LONG_TEXT, whole_words=True):
         data = LOWER[np.frombuffer(part, dtype=np.uint8)]
         found.append(span_hashes(data, *word_spans(data)))
     return np.concatenate(found)

@@ -10,6 +10,7 @@ import numpy as np
 
 from postwatch.llm.components import connected_components
 from postwatch.llm.exact_dedup import DigestIndex, deduplicate
+from postwatch.llm.hashing import LONG_TEXT, word_hashes
 from postwatch.llm.minhash import superminhash
 from postwatch.llm.near_dedup import find_near_duplicates
 from postwatch.llm.repeated_passages import remove_repeated_passages
@@ -32,6 +33,15 @@ def test_exact_copies_keep_the_largest_id_and_later_batches_the_indexed_one(spar
     assert deduplicate(documents([]), index).count() == 0
 
 
+def test_words_of_long_texts_are_never_cut():
+    pair = word_hashes("alpha gamma")
+    for separator in " \t\n\v\f\r":
+        found = word_hashes(separator.join(["alpha", "gamma"] * (LONG_TEXT // 10)))
+        assert np.array_equal(found, np.tile(pair, LONG_TEXT // 10))
+    assert len(word_hashes("x" * (2 * LONG_TEXT) + "\talpha")) == 2
+    assert len(word_hashes("x" * (2 * LONG_TEXT))) == 1
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(1)
     off = []
