@@ -1,4 +1,6 @@
-"""Small hand-built inputs for operator tests.
+"""Small hand-built inputs for operator tests, and the test data folders.
+
+The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 The statuses, authors and texts here are made up for the tests.
 """
@@ -6,6 +8,7 @@ The statuses, authors and texts here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +30,14 @@ LEXICON = Lexicon(
 )
 
 
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"].rstrip("/")
+
+
+def data_dir(name: str) -> str:
+    return f"{data_root()}/{name}"
+
+
 def created(ts: dt.datetime) -> str:
     return ts.astimezone(UTC).strftime("%a %b %d %H:%M:%S +0000 %Y")
 

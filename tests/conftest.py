@@ -1,25 +1,12 @@
-"""Shared fixtures: one local Spark session and the test data folders.
-
-The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
-"""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from postwatch.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"].rstrip("/")
-
-
-def data_dir(name: str) -> str:
-    return f"{data_root()}/{name}"
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(app="postwatch-tests", master="local[*]", shuffle_partitions=8)

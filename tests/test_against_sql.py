@@ -8,8 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from builders import data_dir
 from compare import assert_same
-from conftest import data_dir
 from postwatch.plans import check_sql, jobs, streams
 
 BATCH = sorted(n for n in check_sql.STATEMENTS if hasattr(jobs, n))

@@ -7,7 +7,7 @@ import math
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from builders import data_dir
 from postwatch.ml import models
 from postwatch.ml.features import char_ngrams, hashed_counts
 from postwatch.plans import jobs

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from builders import data_dir
 from postwatch.plans import jobs
 
 FOLDER = "sf0.001"

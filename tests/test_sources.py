@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from postwatch.session import new_work_dir
 from postwatch.sources.labelled import read_labelled_text
 from postwatch.sources.lexicon import read_word_files
