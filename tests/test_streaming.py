@@ -6,8 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from builders import CONFIG, LEXICON, T0, status, statuses
-from builders import data_dir
+from builders import CONFIG, LEXICON, T0, data_dir, status, statuses
 from postwatch.plans import jobs, streams
 from postwatch.session import new_work_dir
 from postwatch.sinks.tables import BatchTable, VOLUME
