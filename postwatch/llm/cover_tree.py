@@ -14,11 +14,60 @@ from itertools import count
 import numpy as np
 
 
+#: Products compared at a time; bounds the memory of a search.
+PRODUCTS_AT_A_TIME = 1 << 21
+
+
+@dataclass
+class Queries:
+    """Vectors to search with. Only rows with (or without) the query's label count, never the row with its id."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    vectors: np.ndarray
+    same_label: bool
+
+
+@dataclass
+class Ranges:
+    """Range i wants the rows with low[i] <= 100 * product with query[i] <= high[i]."""
+
+    query: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+class _Best:
+    """The best rows of every range so far; `need` is what a row must reach to become one."""
+
+    def __init__(self, ranges: Ranges, k: int):
+        self.ranges, self.k = ranges, k
+        self.need = ranges.low.astype(np.float64)
+        self.kept = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        self.new: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def add(self, of_range: np.ndarray, ids: np.ndarray, products: np.ndarray) -> None:
+        self.new.append((of_range, ids, products))
+        if sum(len(x[0]) for x in self.new) > len(self.kept[0]):
+            self.result()
+
+    def result(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        of_range, ids, products = (np.concatenate(x) for x in zip(self.kept, *self.new))
+        order = np.lexsort((ids, -products, of_range))
+        of_range, ids, products = of_range[order], ids[order], products[order]
+        place = np.arange(len(order)) - np.searchsorted(of_range, of_range)
+        last = place == self.k - 1
+        self.need[of_range[last]] = np.maximum(self.need[of_range[last]], 100 * products[last])
+        good = place < self.k
+        self.kept, self.new = (of_range[good], ids[good], products[good]), []
+        return self.kept
+
+
 @dataclass
 class Node:
     """Either `rows`, or children given by their centers and covering angles."""
 
-    rows: np.ndarray | None = None
+    rows: slice | None = None
     centers: np.ndarray | None = None
     angles: np.ndarray | None = None
     children: tuple["Node", ...] = ()
@@ -29,21 +78,30 @@ class CoverTree:
 
     A node's children are picked farthest first: each next center is the member
     furthest from all centers so far. So centers are at least as far apart as the
-    angle that any of them covers, at every level.
+    angle that any of them covers, at every level. The rows of a leaf lie next to
+    each other.
     """
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, leaf: int = 128, fanout: int = 16):
-        self.ids, self.labels, self.vectors = ids, labels, vectors
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, leaf: int = 512, fanout: int = 16):
         self.leaf, self.fanout = leaf, fanout
         squares = (vectors**2).sum(axis=1)
         self.length = float(np.sqrt(squares.max(initial=0.0)))
         last = np.sqrt(np.maximum(self.length**2 - squares, 0.0))
         self._points = np.column_stack([vectors, last]) / (self.length or 1.0)
+        self._order: list[np.ndarray] = []
         self.root = self._node(np.arange(len(ids)))
+        order = np.concatenate(self._order)
+        self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
+        del self._points, self._order
+
+    def _leaf(self, rows: np.ndarray) -> Node:
+        first = sum(map(len, self._order))
+        self._order.append(rows)
+        return Node(slice(first, first + len(rows)))
 
     def _node(self, rows: np.ndarray) -> Node:
         if len(rows) <= self.leaf:
-            return Node(rows)
+            return self._leaf(rows)
         points = self._points[rows]
         centers, nearest, owner = [0], points @ points[0], np.zeros(len(rows), dtype=np.int64)
         while len(centers) < self.fanout:
@@ -56,55 +114,51 @@ class CoverTree:
             nearest = np.maximum(nearest, cosines)
             centers.append(far)
         if len(centers) == 1:  # copies of one vector
-            return Node(rows)
+            return self._leaf(rows)
         parts = [owner == i for i in range(len(centers))]
         angles = np.arccos(np.clip([nearest[p].min() for p in parts], -1.0, 1.0))
         return Node(None, points[centers][:, :-1], angles, tuple(self._node(rows[p]) for p in parts))
 
-    def search(
-        self, query: np.ndarray, label: int, same_label: bool, low: np.ndarray, high: np.ndarray, k: int, skip: int | None = None
-    ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each range, the ids and products of the `k` rows with the largest products within it.
+    def search(self, queries: Queries, ranges: Ranges, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each range, the `k` rows with the largest products within it: (range, id, product) arrays.
 
-        Range i holds the rows with low[i] <= 100 * product <= high[i]. Ties go to the
-        smaller id. Only rows with (or, if `same_label` is false, without) the label
-        count, and never the row with id `skip`. Nodes are opened best first; one
-        that can't improve any range is skipped, and rows are compared exactly.
+        Ties go to the smaller id. Nodes are opened best first, each for all
+        ranges that it may still improve; the others are outside or already have
+        `k` better rows. The rows of leaves are compared exactly.
         """
-        found = [(np.zeros(0, np.int64), np.zeros(0)) for _ in low]
-        need = np.array(low, dtype=np.float64)
-        reach = float(np.sqrt(query @ query)) * self.length
+        best = _Best(ranges, k)
+        reach = np.sqrt((queries.vectors**2).sum(axis=1)) * self.length
+        scale = np.divide(self.length, reach, out=np.zeros_like(reach), where=reach > 0)
         slack = 1e-6 * reach  # far above the rounding of angles
-        unit = query * (self.length / reach) if reach else query
         tie = count()
-        heap = [(-np.inf, next(tie), np.inf, -np.inf, self.root)]
+        everything = np.arange(len(ranges.query))
+        heap = [(-np.inf, next(tie), self.root, everything, np.full(len(everything), np.inf))]
         while heap:
-            _, _, most, least, node = heapq.heappop(heap)
-            if not ((most >= need) & (least <= high)).any():
+            _, _, node, wanted, most = heapq.heappop(heap)
+            wanted = wanted[most >= best.need[wanted]]
+            if not len(wanted):
                 continue
+            mine, of_range = np.unique(ranges.query[wanted], return_inverse=True)
             if node.rows is not None:
-                self._compare(node.rows, query, (label, same_label, skip), found, need, high, k)
+                step = max(1, PRODUCTS_AT_A_TIME // len(wanted))
+                for first in range(node.rows.start, node.rows.stop, step):
+                    self._compare(slice(first, min(first + step, node.rows.stop)), queries, mine, of_range, wanted, best)
                 continue
-            angle = np.arccos(np.clip(node.centers @ unit, -1.0, 1.0))
-            most = 100 * (reach * np.cos(np.maximum(angle - node.angles, 0.0)) + slack)
-            least = 100 * (reach * np.cos(np.minimum(angle + node.angles, np.pi)) - slack)
-            wanted = ((most[:, None] >= need) & (least[:, None] <= high)).any(axis=1)
-            for i in np.flatnonzero(wanted):
-                heapq.heappush(heap, (-most[i], next(tie), most[i], least[i], node.children[i]))
-        return found
-
-    def _compare(self, rows: np.ndarray, query: np.ndarray, filters: tuple, found: list, need: np.ndarray, high: np.ndarray, k: int) -> None:
-        label, same_label, skip = filters
-        products = self.vectors[rows] @ query
-        usable = (self.labels[rows] == label) == same_label
-        if skip is not None:
-            usable &= self.ids[rows] != skip
-        for i in range(len(found)):
-            good = usable & (100 * products >= need[i]) & (100 * products <= high[i])
-            if good.any():
-                ids = np.concatenate([found[i][0], self.ids[rows[good]]])
-                values = np.concatenate([found[i][1], products[good]])
-                order = np.lexsort((ids, -values))[:k]
-                found[i] = ids[order], values[order]
-                if len(order) == k:
-                    need[i] = max(need[i], 100 * values[order[-1]])
+            angle = np.arccos(np.clip((node.centers @ queries.vectors[mine].T) * scale[mine], -1.0, 1.0))
+            cover = node.angles[:, None]
+            upper = 100 * (reach[mine] * np.cos(np.maximum(angle - cover, 0.0)) + slack[mine])
+            lower = 100 * (reach[mine] * np.cos(np.minimum(angle + cover, np.pi)) - slack[mine])
+            for child, most, least in zip(node.children, upper[:, of_range], lower[:, of_range]):
+                good = (most >= best.need[wanted]) & (least <= ranges.high[wanted])
+                if good.any():
+                    heapq.heappush(heap, (-most[good].max(), next(tie), child, wanted[good], most[good]))
+        return best.result()
+
+    def _compare(self, rows: slice, queries: Queries, mine: np.ndarray, of_range: np.ndarray, wanted: np.ndarray, best: _Best) -> None:
+        products = self.vectors[rows] @ queries.vectors[mine].T
+        usable = (self.labels[rows, None] == queries.labels[mine]) == queries.same_label
+        usable &= self.ids[rows, None] != queries.ids[mine]
+        products = np.where(usable, products, np.nan)[:, of_range]
+        row, at = np.nonzero((100 * products >= best.need[wanted]) & (100 * products <= best.ranges.high[wanted]))
+        if len(row):
+            best.add(wanted[at], self.ids[rows][row], products[row, at])

@@ -13,14 +13,16 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from postwatch.llm.common import materialized
-from postwatch.llm.cover_tree import CoverTree
+from postwatch.llm.cover_tree import CoverTree, Queries, Ranges
 
-#: Rows of a block and anchors of a group.
-BLOCK_ROWS, GROUP_ANCHORS = 16_384, 4_096
+#: Rows of a block and anchors of a group, and anchors searched for at a time.
+BLOCK_ROWS, GROUP_ANCHORS, SEARCHED_ANCHORS = 16_384, 16_384, 1_024
 
 
 def usable_rows(vectors: DataFrame, id_col: str, label_col: str, vector_col: str) -> DataFrame:
@@ -51,26 +53,30 @@ def _searched(rows: DataFrame, anchors: DataFrame, k: int, ranges: tuple[float,
     blocks = max(1, math.ceil(rows.count() / BLOCK_ROWS))
     groups = max(1, math.ceil(anchors.count() / GROUP_ANCHORS))
     dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
+    schema = pa.schema(
+        [("anchor", pa.int64()), ("positive", pa.int64()), ("positive_score", pa.float64()), ("other", pa.int64()), ("score", pa.float64())]
+    )
     all_of = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
 
     def search(block: pa.Table, group: pa.Table) -> pa.Table:
-        out = {name: [] for name in ("anchor", "positive", "positive_score", "other", "score")}
+        found = [schema.empty_table()]
         if block.num_rows and group.num_rows:
             tree = CoverTree(block["id"].to_numpy(), block["label"].to_numpy(), _matrix(block["vector"]))
-            queries = zip(*(group[c].to_pylist() for c in ("id", "label", "positives")), _matrix(group["vector"]))
-            for anchor, label, positives, vector in queries:
-                scores = np.array([p["score"] for p in positives])
+            for first in range(0, group.num_rows, SEARCHED_ANCHORS):
+                part = group.slice(first, SEARCHED_ANCHORS)
+                queries = Queries(part["id"].to_numpy(), part["label"].to_numpy(), _matrix(part["vector"]), ranges is None)
+                positives = pc.list_flatten(part["positives"]).combine_chunks()
+                scores = positives.field("score").to_numpy()
                 low, high = (ranges[0] * scores, ranges[1] * scores) if ranges else (scores - np.inf, scores + np.inf)
-                for p, (ids, values) in zip(positives, tree.search(vector, label, ranges is None, low, high, k, anchor)):
-                    for name, part in zip(out, ([anchor] * len(ids), [p["id"]] * len(ids), [p["score"]] * len(ids), ids, values)):
-                        out[name].extend(part)
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.float64())
-        return pa.table({name: pa.array(values, kind) for (name, values), kind in zip(out.items(), kinds)})
+                of_anchor = pc.list_parent_indices(part["positives"].combine_chunks()).to_numpy()
+                at, ids, values = tree.search(queries, Ranges(of_anchor, low, high), k)
+                columns = [queries.ids[of_anchor[at]], positives.field("id").to_numpy()[at], scores[at], ids, values]
+                found.append(pa.table(columns, schema=schema))
+        return pa.concat_tables(found)
 
     left = rows.select("*", dealt(blocks).alias("block"), all_of(groups).alias("group")).groupBy("block", "group")
     right = anchors.select("*", dealt(groups).alias("group"), all_of(blocks).alias("block")).groupBy("block", "group")
-    schema = "anchor long, positive long, positive_score double, other long, score double"
-    return left.cogroup(right).applyInArrow(search, schema)
+    return left.cogroup(right).applyInArrow(search, from_arrow_schema(schema))
 
 
 def _ranked(found: DataFrame, k: int, *keys: str) -> DataFrame:

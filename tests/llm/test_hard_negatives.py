@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from postwatch.llm import hard_negatives
-from postwatch.llm.cover_tree import CoverTree
+from postwatch.llm.cover_tree import CoverTree, Queries, Ranges
 
 
 def brute_force(rows, anchors, positives, negatives, low, high):
@@ -33,20 +33,25 @@ def test_search_equals_full_comparison():
     vectors = clustered(rng, 3000, 6).astype(float)
     ids, labels = rng.permutation(3000), rng.integers(0, 4, 3000)
     tree = CoverTree(ids, labels, vectors, leaf=8, fanout=5)
-    for query in [*clustered(rng, 20, 6).astype(float), np.zeros(6)]:
-        products = vectors @ query
-        top = 100 * products.max()
-        low, high = np.array([-np.inf, 0.3 * top, 0.0]), np.array([np.inf, 0.9 * top, 0.0])
-        for same in (True, False):
-            for i, (got, values) in enumerate(tree.search(query, 2, same, low, high, 10, skip=int(ids[0]))):
-                good = ((labels == 2) == same) & (100 * products >= low[i]) & (100 * products <= high[i]) & (ids != ids[0])
-                order = np.lexsort((ids[good], -products[good]))[:10]
-                assert got.tolist() == ids[good][order].tolist() and values.tolist() == products[good][order].tolist()
+    queries = np.vstack([clustered(rng, 20, 6), np.zeros((1, 6))]).astype(float)
+    products = queries @ vectors.T
+    top = 100 * products.max(axis=1)
+    low, high = np.stack([top - np.inf, 0.3 * top, 0 * top], 1).ravel(), np.stack([top + np.inf, 0.9 * top, 0 * top], 1).ravel()
+    of_query = np.repeat(np.arange(21), 3)
+    for same in (True, False):
+        wanted = Queries(ids[:21], np.full(21, 2), queries, same)
+        at, got, values = tree.search(wanted, Ranges(of_query, low, high), 10)
+        for i, q in enumerate(of_query):
+            good = ((labels == 2) == same) & (100 * products[q] >= low[i]) & (100 * products[q] <= high[i]) & (ids != ids[q])
+            order = np.lexsort((ids[good], -products[q][good]))[:10]
+            assert got[at == i].tolist() == ids[good][order].tolist()
+            assert values[at == i].tolist() == products[q][good][order].tolist()
 
 
 def test_negatives_equal_brute_force_over_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 70)
     monkeypatch.setattr(hard_negatives, "GROUP_ANCHORS", 9)
+    monkeypatch.setattr(hard_negatives, "SEARCHED_ANCHORS", 4)
     rng = np.random.default_rng(8)
     rows = {i: (int(rng.integers(0, 3)), v) for i, v in enumerate(clustered(rng, 300, 5).tolist())}
     rows[17] = (1, rows[17][1][:3])
