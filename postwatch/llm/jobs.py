@@ -141,7 +141,7 @@ def packed(docs: DataFrame) -> DataFrame:
     """Every document's token pieces and their places in 4,096-token sequences."""
     pieces = tokens.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(checked, packing.Capacity(SEQUENCE_TOKENS))
+    return packing.pack(checked, packing.Capacity(SEQUENCE_TOKENS), weights=(1.0, 1.0, 1.0))
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Token ids and token counts of whole texts, in Arrow batches.
 
-Byte-level and word-level BPE tokenizers never join characters across a space
-that is followed by a word, so a text can be cut there without changing its
-tokens. Texts are cut at these safe boundaries; pieces that recur (most words
-do) are encoded once per worker. That makes a text's length irrelevant for
-memory and saves most calls of the tokenizer.
+Byte-level and word-level BPE tokenizers never join characters across a space or
+line feed that is followed by a word, so a text can be cut there without
+changing its tokens. Texts are cut at these safe boundaries; pieces that recur
+(most words do) are encoded once per worker. That makes a text's length
+irrelevant for memory and saves most calls of the tokenizer.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from array import array
@@ -22,30 +23,31 @@ from pyspark.sql import functions as F
 
 from postwatch.llm.common import slices_by_bytes, text_or_empty
 
-#: A space is a safe boundary if the next character is none of these: white
+#: A space or line feed is a safe boundary if the next character is none of these: white
 #: space and control characters (runs of white space form tokens of their
 #: own), and "<", which may start a special token.
 NOT_AFTER_A_CUT = r"\x00-\x20<\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff"
-UNSAFE_SPACE = re.compile(f" (?:[{NOT_AFTER_A_CUT}]|$)")
-SAFE_CUT = re.compile(f" (?=[^{NOT_AFTER_A_CUT}])")
+UNSAFE_GAP = re.compile(f"[ \n](?:[{NOT_AFTER_A_CUT}]|$)")
+SAFE_CUT = re.compile(f" (?=[^{NOT_AFTER_A_CUT}])|(?=\n[^{NOT_AFTER_A_CUT}])")
 
-#: Marks that follow words and are tokens of their own in front of a space.
-STOPS = (".", ",")
+#: Marks that never share a token with the word before them. An apostrophe does,
+#: and "<" may start a special token.
+MARKS = ".,;:!?*%$&#)"
 
 #: Up to this one, Latin letters never combine with each other, and have one lower-case letter each.
 LAST_LATIN = 0x12F
 
 #: Pieces remembered by one worker before it starts anew; bounds its memory.
-REMEMBERED = 300_000
+REMEMBERED = 800_000
 
 #: Bytes of text handled at a time.
 BATCH_BYTES = 4 << 20
 
 
 def safe_pieces(text: str) -> list[str]:
-    """Cut a text at its safe boundaries. The space that begins every piece
-    but the first is left out."""
-    return text.split(" ") if UNSAFE_SPACE.search(text) is None else SAFE_CUT.split(text)
+    """Cut a text at its safe boundaries. Every piece but the first begins with a
+    line feed, or with a space that is left out."""
+    return text.replace("\n", " \n").split(" ") if UNSAFE_GAP.search(text) is None else SAFE_CUT.split(text)
 
 
 def is_latin_word(piece: str) -> bool:
@@ -67,7 +69,9 @@ class PieceEncoder:
         # What the tokenizer's model gets to see of a word's letters, and in front of them after a space.
         self.mark = self._seen("x")[:-1]
         self.letters = {ord(c): self._seen(c)[len(self.mark) :] for c in map(chr, range(LAST_LATIN + 1)) if c.isalpha()}
-        self.stops = {stop: packed_ids(self._encode([stop])[0]) for stop in STOPS}
+        self.marks: dict[str, bytes] = {"": b""}
+        alone, after_feed = (packed_ids(x) for x in self._encode(["x", "\nx"]))
+        self.line_feed = after_feed.removesuffix(alone)
 
     def _encode(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -76,31 +80,41 @@ class PieceEncoder:
         text, normalizer = f" {letter}", self.tokenizer.normalizer
         return self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)[0][0]
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a word of Latin letters after a space: normalizing and splitting treat each letter alone."""
-        found = self.tokenizer.model.tokenize(self.mark + word.translate(self.letters))
+    def _word(self, word: str, mark: str) -> bytes:
+        """Ids of a word of Latin letters: normalizing and splitting treat each letter alone."""
+        found = self.tokenizer.model.tokenize(mark + word.translate(self.letters))
         return array("I", [token.id for token in found]).tobytes()
 
     def _learn(self, cut: list[list[str]]) -> None:
-        """Encode the pieces that aren't known yet. A full stop or comma after a
-        word is a token of its own, so such words are looked up without it."""
+        """Encode the pieces that aren't known yet.
+
+        Most are a word with or without marks behind it. Both are looked up or
+        encoded by themselves, so the same word with other marks costs little.
+        """
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = set().union(*(pieces[1:] for pieces in cut)).difference(self.known)
-        marked = [piece for piece in new if piece[-1:] in STOPS and is_latin_word(piece[:-1])]
-        new.difference_update(marked)
-        new.update({piece[:-1] for piece in marked}.difference(self.known))
-        other = []
-        for piece in new:
-            if is_latin_word(piece):
-                self.known[piece] = self._word(piece)
-            else:
+            self.marks = {"": b""}
+        known, other = self.known, []
+        for piece in set().union(*(pieces[1:] for pieces in cut)).difference(known):
+            word = piece.rstrip(MARKS)
+            marks = piece[len(word) :]
+            after_feed = piece[0] == "\n"
+            if not is_latin_word(word[after_feed:]):
                 other.append(piece)
+                continue
+            if marks not in self.marks:
+                self.marks[marks] = packed_ids(self._encode([marks])[0])
+            if after_feed and self.mark:
+                ids = self._word(word[1:], "")
+            else:
+                ids = known.get(word[after_feed:])
+                if ids is None:
+                    ids = known[word[after_feed:]] = self._word(word[after_feed:], self.mark)
+            known[piece] = (self.line_feed if after_feed else b"") + ids + self.marks[marks]
         for i in range(0, len(other), 10_000):
             part = other[i : i + 10_000]
-            self.known.update(zip(part, map(packed_ids, self._encode([" " + piece for piece in part]))))
-        for piece in marked:
-            self.known[piece] = self.known[piece[:-1]] + self.stops[piece[-1]]
+            texts = [piece if piece[0] == "\n" else " " + piece for piece in part]
+            known.update(zip(part, map(packed_ids, self._encode(texts))))
 
     def counts(self, texts: Iterable[str]) -> list[int]:
         """Number of tokens of every text."""
@@ -119,6 +133,12 @@ class PieceEncoder:
         return [packed_ids(first) + b"".join(map(self.known.__getitem__, pieces[1:])) for first, pieces in zip(firsts, cut)]
 
 
+@functools.lru_cache(maxsize=2)
+def encoder_of(tokenizer_json: str) -> PieceEncoder:
+    """The encoder for a tokenizer. A Python worker keeps it, with the pieces it knows, for its next tasks."""
+    return PieceEncoder(tokenizer_json)
+
+
 def packed_ids(encoding) -> bytes:
     return array("I", encoding.ids).tobytes()
 
@@ -141,7 +161,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model.value)
+        encoder = encoder_of(model.value)
         for part in slices_by_bytes(batches, "text", BATCH_BYTES):
             n_bytes = pc.binary_length(part.column("text")).cast(pa.int64())
             n_tokens = pa.array(encoder.counts(part.column("text").to_pylist()), pa.int64())
@@ -168,7 +188,7 @@ def token_pieces(
     names = ["id", "piece", "start", "length", "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model.value)
+        encoder = encoder_of(model.value)
         for part in slices_by_bytes(batches, "text", BATCH_BYTES):
             rows: list[int] = []
             places: list[int] = []
