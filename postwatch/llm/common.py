@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwatch.session import new_work_dir
@@ -28,6 +29,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+#: Bytes of text that Spark hands to a Python worker at a time.
+ARROW_BATCH = "4m"
+
+
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Bound Arrow batches by bytes: ten thousand documents, the usual limit, can be any size."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ARROW_BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def materialized(df: DataFrame, name: str) -> DataFrame:
     """Write a frame to the shared work folder and read it back.
 
@@ -35,10 +52,23 @@ def materialized(df: DataFrame, name: str) -> DataFrame:
     them as often as they need without repeating the work.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_arrow_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows of a few numbers that may be sent to every executor, some 150 MB.
+BROADCAST_ROWS = 3_000_000
+
+
+def sent_if_small(rows: DataFrame) -> DataFrame:
+    """Rows of a few numbers, marked for a broadcast join if there are at most `BROADCAST_ROWS`.
+
+    The other side then needs no shuffle. Larger ones are joined by a shuffle as usual.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postwatch.llm.common import materialized, slices_by_bytes, text_or_empty
+from postwatch.llm.common import materialized, sent_if_small, slices_by_bytes, text_or_empty
 from postwatch.llm.components import connected_components
 from postwatch.llm.hashing import mix, shingle_sets
 from postwatch.llm.minhash import band_keys, superminhash
@@ -65,13 +65,17 @@ def full_sets(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
                 [part.column("id"), pa.array([s.tobytes() for s in found], pa.binary())], ["id", "shingles"]
             )
 
-    return docs.join(ids, "id", "left_semi").mapInArrow(sets, "id long, shingles binary")
+    return docs.join(sent_if_small(ids), "id", "left_semi").mapInArrow(sets, "id long, shingles binary")
 
 
 def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """`(a, b, set_a, set_b)`: pairs with the shingle sets of both ids."""
+    """`(a, b, set_a, set_b)`: pairs with the shingle sets of both ids.
+
+    Sets are much larger than pairs. Only those of the ids in `a` are shuffled, and one for each pair.
+    """
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b")
+    of_a = side("a").join(sent_if_small(pairs.select("a").distinct()), "a", "left_semi")
+    return side("b").join(sent_if_small(pairs), "b").join(of_a, "a").select("a", "b", "set_a", "set_b")
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -212,9 +216,8 @@ def find_near_duplicates(
         "band-members",
     )
     pairs = materialized(with_pivots(members), "by-pivot")
-    sets = materialized(
-        full_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), shingle_words), "shingles"
-    )
+    compared_ids = materialized(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
+    sets = materialized(full_sets(texts, compared_ids, shingle_words), "shingles")
     is_link = F.col("shared") * 100 >= F.col("total") * percent
     links = materialized(compared(pairs, sets).where(is_link).select("a", "b"), "links")
     groups = materialized(connected_components(links), "groups")
