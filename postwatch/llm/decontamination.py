@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwatch.llm.common import materialized, slices_by_bytes, text_or_empty
@@ -35,10 +35,11 @@ SENTENCE_END = np.isin(np.arange(256), list(b".!?:"))
 #: size is fixed; it only saves work, the join decides.
 SIEVE_BITS = 1 << 22
 
-LONG_TEXT = 4 << 20
+#: Text handled at a time; longer texts come in parts.
+BATCH_BYTES = 1 << 20
 
-#: Longer items count as this many words when their matches are grouped by place.
-LONG_ITEM = 64
+#: What the first word of a text follows: the end of a sentence, and no number.
+TEXT_START = (True, False)
 
 
 def folded_case(data: np.ndarray) -> np.ndarray:
@@ -49,30 +50,36 @@ def folded_case(data: np.ndarray) -> np.ndarray:
     return folded
 
 
-def template_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def template_words(
+    texts: list[str], before: tuple[bool, bool] = TEXT_START
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple[bool, bool]]:
     """For all words with a letter or digit: template fingerprint, and fingerprint
-    of the value behind a placeholder (0 for other words); and each text's first word."""
+    of the value behind a placeholder (0 for other words); each text's first word;
+    and what a next part of the last text follows. `before` is that for the first text."""
     data, offsets = joined_bytes(texts)
     kept = LETTER_OR_DIGIT[data]
     starts, ends = word_spans(data)
-    place = np.concatenate([[0], np.cumsum(kept)])
+    place = np.concatenate([[0], np.cumsum(kept, dtype=np.int32)])
     real = place[ends] > place[starts]
-    stops = SENTENCE_END[data[ends - 1]] if len(ends) else np.zeros(0, bool)
-    starts, ends, stops = starts[real], ends[real], stops[real]
-    value = span_hashes(folded_case(data), starts, ends, kept)
+    starts, ends = starts[real], ends[real]
     first = np.searchsorted(starts, offsets)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), first, before
+    value = span_hashes(folded_case(data), starts, ends, kept)
 
     positions = np.append(np.flatnonzero(kept), 0)
     lead, second = data[positions[place[starts]]], data[positions[np.minimum(place[starts] + 1, place[-1])]]
-    number = (lead >= 0x30) & (lead <= 0x39)
-    after_stop = np.concatenate([[True], stops[:-1]]) if len(stops) else stops
-    after_stop[first[:-1][first[:-1] < len(starts)]] = True
+    number, stops = (lead >= 0x30) & (lead <= 0x39), SENTENCE_END[data[ends - 1]]
+    after_stop, after_number = (np.concatenate([[False], x[:-1]]) for x in (stops, number))
+    opening = first[:-1][first[:-1] < len(starts)]
+    after_stop[opening], after_number[opening] = TEXT_START
+    after_stop[0], after_number[0] = before
     capital = (lead >= 0x41) & (lead <= 0x5A) & (second >= 0x61) & (place[ends] - place[starts] > 1)
     name = capital & ~after_stop
-    after_number = np.concatenate([[False], number[:-1]]) if len(number) else number
     unit = after_number & np.isin(value, _unit_values())
     template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, value)))
-    return template, np.where(number | name | unit, value, np.uint64(0)), first
+    slots = np.where(number | name | unit, value, np.uint64(0))
+    return template, slots, first, (bool(stops[-1]), bool(number[-1]))
 
 
 def _unit_values() -> np.ndarray:
@@ -81,46 +88,55 @@ def _unit_values() -> np.ndarray:
 
 
 def template_windows(rows: DataFrame, size: int, sieve: np.ndarray | None = None) -> DataFrame:
-    """`(id, place, windows, key, slots)` for the windows of `(id, text)` that pass the sieve.
+    """`(id, place, key, slots)` for the windows of `(id, text)` that pass the sieve.
 
-    Windows need more words than placeholders. `slots` has the value behind
-    each placeholder, `windows` the number of windows of the text.
+    Windows need more words than placeholders. `slots` has the value behind each placeholder.
     """
     id_type = rows.schema["id"].dataType.simpleString()
     shared = None if sieve is None else rows.sparkSession.sparkContext.broadcast(sieve)
 
+    def windows(words: np.ndarray, values: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where usable windows begin, and their keys."""
+        keys = sequence_hashes(words, size)
+        if not len(keys):
+            return np.zeros(0, np.int64), keys
+        literal = np.concatenate([[0], np.cumsum(values == 0)])
+        good = (literal[size:] - literal[:-size] > size // 2) & (text[size - 1 :] == text[: len(keys)])
+        if shared is not None:
+            at = keys % np.uint64(SIEVE_BITS)
+            good &= (shared.value[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+        return np.flatnonzero(good), keys[good]
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if shared is None else shared.value
-        for part in slices_by_bytes(batches, "text", LONG_TEXT):
+        for part in slices_by_bytes(batches, "text", BATCH_BYTES):
             texts = part.column("text").to_pylist()
-            if len(texts) == 1 and len(texts[0]) > LONG_TEXT:
-                pieces = [p.decode("utf-8", "replace") for p in parts_at_white_space(texts[0].encode(), LONG_TEXT)]
-                words, values, _ = (np.concatenate(x) for x in zip(*map(template_words, pieces)))
-                first = np.array([0, len(words)])
-            else:
-                words, values, first = template_words(texts)
-            keys = sequence_hashes(words, size)
-            text = np.repeat(np.arange(len(texts)), np.diff(first))
-            literal = np.concatenate([[0], np.cumsum(values == 0)])
-            good = literal[size:] - literal[:-size] > size // 2 if len(keys) else np.zeros(0, bool)
-            if bits is not None and len(keys):
-                at = keys % np.uint64(SIEVE_BITS)
-                good &= (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
-            good = np.flatnonzero(good)
-            good = good[text[good] == text[good + size - 1]]
-            slots = values[good[:, None] + np.arange(size)].view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("id").take(pa.array(text[good])),
-                    pa.array(good - first[text[good]]),
-                    pa.array(np.maximum(np.diff(first) - size + 1, 0)[text[good]]),
-                    pa.array(keys[good].view(np.int64)),
-                    pa.array(list(slots), pa.list_(pa.int64())),
-                ],
-                ["id", "place", "windows", "key", "slots"],
-            )
-
-    return rows.mapInArrow(find, f"id {id_type}, place long, windows long, key long, slots array<long>")
+            chunks = [texts]
+            if len(texts) == 1:
+                chunks = ([p.decode()] for p in parts_at_white_space(texts[0].encode(), BATCH_BYTES, whole_words=True))
+            before, done = TEXT_START, 0
+            last_words = last_values = np.zeros(0, np.uint64)
+            for chunk in chunks:
+                words, values, first, before = template_words(chunk, before)
+                text = np.repeat(np.arange(len(chunk)), np.diff(first))
+                # A window may begin in the part before; only a text on its own has one.
+                words, values = np.concatenate([last_words, words]), np.concatenate([last_values, values])
+                text = np.concatenate([np.zeros(len(last_words), np.int64), text])
+                good, keys = windows(words, values, text)
+                slots = values[good[:, None] + np.arange(size)].view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("id").take(pa.array(text[good])),
+                        pa.array(good - first[text[good]] + done),
+                        pa.array(keys.view(np.int64)),
+                        pa.array(list(slots), pa.list_(pa.int64())),
+                    ],
+                    ["id", "place", "key", "slots"],
+                )
+                kept = min(size - 1, len(words))
+                done += len(words) - kept
+                last_words, last_values = words[len(words) - kept :], values[len(words) - kept :]
+
+    return rows.mapInArrow(find, f"id {id_type}, place long, key long, slots array<long>")
 
 
 def sieve_of(windows: DataFrame) -> np.ndarray:
@@ -138,6 +154,22 @@ def sieve_of(windows: DataFrame) -> np.ndarray:
     return sieve.view(np.uint64)
 
 
+def with_rarity(windows: DataFrame, window_words: int) -> DataFrame:
+    """The windows of benchmark items, with the item's `usable` windows and the words that they span.
+
+    `rarity` numbers an item's windows from the one that the fewest items have.
+    """
+    owners = windows.groupBy("key").agg(F.count(F.lit(1)).alias("owners"))
+    spans = windows.groupBy("id").agg(
+        F.count(F.lit(1)).alias("usable"), (F.max("place") - F.min("place") + window_words).alias("item_words")
+    )
+    rarest_first = Window.partitionBy("item").orderBy("owners", "item_place")
+    return windows.join(materialized(owners, "window-owners"), "key").join(spans, "id").select(
+        F.col("id").alias("item"), F.col("place").alias("item_place"), "item_words", "usable", "key", "owners",
+        F.col("slots").alias("item_slots"),
+    ).withColumn("rarity", F.row_number().over(rarest_first)).drop("owners")
+
+
 def by_occurrence(matches: DataFrame) -> DataFrame:
     """Every match once for each occurrence of its item that it may belong to, as `occurrence`.
 
@@ -147,8 +179,7 @@ def by_occurrence(matches: DataFrame) -> DataFrame:
     keeps copies that follow each other separate, then by shifts up to two items
     apart. Ranges of shifts overlap by half, so that none cuts an occurrence.
     """
-    shift = F.col("place") - F.col("item_place")
-    length = F.least("item_words", F.lit(LONG_ITEM))
+    shift, length = F.col("place") - F.col("item_place"), F.col("item_words")
     groups = [F.struct(F.lit(0).alias("slack"), shift.alias("at"))]
     for slack, half in ((1, length / 2), (4, length * 2)):
         at = F.floor(shift / half)
@@ -183,17 +214,16 @@ def find_benchmark_leaks(
     )
     wanted = materialized(template_windows(items.distinct(), window_words), "benchmark-windows")
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    found = template_windows(texts, window_words, sieve_of(wanted))
-    usable = wanted.groupBy("id").agg(F.count(F.lit(1)).alias("usable"))
-    items = wanted.join(usable, "id").select(
-        F.col("id").alias("item"),
-        F.col("place").alias("item_place"),
-        (F.col("windows") + window_words - 1).alias("item_words"),
-        "usable",
-        "key",
-        F.col("slots").alias("item_slots"),
-    )
-    matches = materialized(found.join(items, "key"), "benchmark-matches")
+    found = materialized(template_windows(texts, window_words, sieve_of(wanted)), "document-windows")
+    items = materialized(with_rarity(wanted, window_words), "benchmark-items")
+
+    # An item is contained if enough of its windows are. So one of its rarest must be:
+    # as many as may be missing, and one more. Only those make candidates, and a
+    # stock phrase that very many items share makes none.
+    enough = F.least(F.ceil(F.col("usable") * coverage - 1e-9), F.lit(long_match))
+    telling = items.where(F.col("rarity") <= F.col("usable") - enough + 1).select("key", "item").distinct()
+    candidates = materialized(found.select("id", "key").distinct().join(telling, "key").select("id", "item").distinct(), "candidates")
+    matches = materialized(found.join(candidates, "id").join(items, ["item", "key"]), "benchmark-matches")
 
     def covered(rows: DataFrame, *keys: str) -> DataFrame:
         counts = rows.groupBy(*keys).agg(F.countDistinct("item_place").alias("n"), F.first("usable").alias("usable"))
