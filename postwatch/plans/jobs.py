@@ -17,7 +17,7 @@ from postwatch.functions.timefmt import format_hms, to_minute, to_second
 from postwatch.ml import models
 from postwatch.ml.features import char_ngrams as add_char_ngrams
 from postwatch.ml.features import hashed_counts
-from postwatch.operators import conversation, latency, posts as post_ops, support, trends, volume, words
+from postwatch.operators import conversation, latency, networks, posts as post_ops, support, trends, volume, words
 from postwatch.operators.filters import (
     branch,
     drop_off_topic as drop_blocked,
@@ -276,6 +276,16 @@ def refresh_repost_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refreshed(Inputs(spark, data_dir))
 
 
+def influential_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's influence in the network of brand reposts."""
+    return networks.influential_authors(networks.repost_links(Inputs(spark, data_dir).reposts()))
+
+
+def repost_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts that repost one another."""
+    return networks.repost_communities(networks.repost_links(Inputs(spark, data_dir).reposts()))
+
+
 # ---------------------------------------------------------------- post table
 
 
