@@ -82,15 +82,14 @@ def branch(statuses: DataFrame) -> DataFrame:
     )
 
 
-def on_topic(statuses: DataFrame, config: WatchConfig) -> DataFrame:
-    """Valid statuses in a kept language that name the brand and carry no
-    blocked token. Posts and reposts both stay, copies included.
+def is_on_topic(config: WatchConfig) -> Column:
+    """Valid status in a kept language that names the brand and carries no blocked token.
 
     The cheap tests come first in the conjunction (language, author, raw
     tokens), so the brand-term pattern and the creation-time parse run on
     the fewest rows.
     """
-    return statuses.where(
+    return (
         language_match(config.languages)
         & F.col("user_id").isNotNull()
         & ~blocked_match(config.blocked)
@@ -99,6 +98,11 @@ def on_topic(statuses: DataFrame, config: WatchConfig) -> DataFrame:
     )
 
 
+def on_topic(statuses: DataFrame, config: WatchConfig) -> DataFrame:
+    """The statuses on topic. Posts and reposts both stay, copies included."""
+    return statuses.where(is_on_topic(config))
+
+
 def on_topic_posts(statuses: DataFrame, config: WatchConfig) -> DataFrame:
     return on_topic(statuses, config).where(~F.col("is_retweet"))
 

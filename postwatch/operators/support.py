@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwatch.functions.text import in_set, word_tokens
@@ -24,6 +24,12 @@ def brand_accounts(posts: DataFrame, handles: Iterable[str]) -> DataFrame:
     return posts.where(in_set(F.lower(F.col("user_screen_name")), lowered)).select("user_id").distinct()
 
 
+def addresses(handles: Iterable[str]) -> Column:
+    """Whether `body` has a word made of `@` and one of the handles, ignoring case."""
+    names = [f"@{h.lower()}" for h in handles]
+    return F.exists(word_tokens(F.col("body")), lambda t: in_set(F.lower(t), names))
+
+
 def support_backlog(posts: DataFrame, handles: Iterable[str], replies: DataFrame | None = None) -> DataFrame:
     """`(tweet_id, user_id, created_at, waiting_seconds)` of unanswered posts.
 
@@ -66,9 +72,8 @@ def response_rate_by_hour(posts: DataFrame, replies: DataFrame, handles: Iterabl
     """
     lowered = [h.lower() for h in handles]
     brand = brand_accounts(replies, lowered)
-    names = [f"@{h}" for h in lowered]
     addressed = (
-        posts.where(F.exists(word_tokens(F.col("body")), lambda t: in_set(F.lower(t), names)))
+        posts.where(addresses(lowered))
         .where(F.col("created_at").isNotNull())
         .join(brand, "user_id", "left_anti")
         .groupBy("tweet_id")

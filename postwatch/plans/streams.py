@@ -19,6 +19,7 @@ from postwatch.ml import models
 from postwatch.operators.filters import on_topic
 from postwatch.operators.posts import enrich_posts
 from postwatch.operators.sentiment import lexicon_sentiment
+from postwatch.operators.support import brand_accounts
 from postwatch.operators.trends import explode_hashtags, minute_tag_counts
 from postwatch.operators.volume import post_volume
 from postwatch.functions.timefmt import to_minute
@@ -27,6 +28,7 @@ from postwatch.schema import SNAPSHOT_COLUMNS
 from postwatch.session import new_work_dir
 from postwatch.sinks.tables import BatchTable, TrendTable, UpdatesTable, VolumeTable
 from postwatch.sources.statuses import read_landed, read_statuses
+from postwatch.streaming.escalations import EscalationTable, stored_answers, unanswered_posts
 from postwatch.streaming.monitor import Monitor, drain
 from postwatch.streaming.replay import land_in_arrival_order
 from postwatch.operators.conversation import refresh_repost_counts
@@ -211,6 +213,38 @@ def _drain_batches(stream: DataFrame, handle, root: str) -> None:
     drain(query)
 
 
+def stream_support_escalations(spark: SparkSession, data_dir: str, stop_after: tuple[int, ...] = ()) -> DataFrame:
+    """Posts addressed to a brand account that none answered within an hour, written as their hour ends.
+
+    The query is interrupted after writing, but before committing, the batches
+    in `stop_after`, and then restarted from its checkpoint.
+    """
+    inputs = Inputs(spark, data_dir)
+    root = new_work_dir(spark, "escalations")
+    table = EscalationTable(spark, f"{root}/table").create()
+    stored = inputs.post_store()
+    brand_accounts(stored, inputs.config.track).write.parquet(f"{root}/brand")
+    brand = spark.read.parquet(f"{root}/brand")
+    stored_answers(stored, brand).write.parquet(f"{root}/stored-answers")
+    known = spark.read.parquet(f"{root}/stored-answers")
+    pending = list(stop_after)
+
+    def write(found: DataFrame, batch_id: int) -> None:
+        table.write(found, batch_id)
+        if pending and batch_id == pending[0]:
+            pending.pop(0)
+            raise _Interrupt(f"interrupted after writing batch {batch_id}")
+
+    for _ in range(len(stop_after) + 1):
+        try:
+            _drain_batches(unanswered_posts(status_stream(spark, data_dir), inputs.config, brand, known), write, root)
+            break
+        except Exception as exc:
+            if "interrupted after writing batch" not in str(exc):
+                raise
+    return table.escalated()
+
+
 def accumulate_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch adds its per-minute post counts to the volume table."""
     root = new_work_dir(spark, "volume")
