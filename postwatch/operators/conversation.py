@@ -3,8 +3,9 @@
 The links are id references followed as equi-joins. Two kinds of hot keys are
 expected: most posts are not replies (a null `reply_id`), and one viral post
 can draw a large share of all replies or reposts. Rows without a link are
-kept out of the join's key space entirely, and adaptive execution splits any
-partition a hot parent makes too large.
+kept out of the join's key space entirely, and both sides of the join are
+shuffled for it alone, so that adaptive execution can split any partition a hot
+parent makes too large.
 """
 
 from __future__ import annotations
@@ -65,7 +66,10 @@ def response_times(
     replies = posts.where(F.col("reply_id").isNotNull())
     if lookback_seconds is not None:
         known = created_between(known, replies, lookback_seconds)
-    parents = parent_times(known)
+    # Fresh from the aggregate, parents would already be dealt by id, and Spark splits
+    # no partition that a join shares with an aggregate. They are narrow rows; dealing
+    # them by time first makes the join shuffle them again.
+    parents = parent_times(known).repartition("parent_created_at")
     others = posts.where(F.col("reply_id").isNull()).withColumn(
         "response_seconds", F.lit(None).cast("long")
     )

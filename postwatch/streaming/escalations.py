@@ -97,13 +97,13 @@ def unanswered_posts(
             return
         answers = set(answers)
         for frame in () if state.hasTimedOut else frames:
-            answers.update(frame.loc[frame["role"] == "answer", "at"].tolist())
-            posts = frame[frame["role"] == "post"]
-            if len(posts):
-                first = posts.loc[posts["at"].idxmin()]
-                answers.update(() if first["answers"] is None else map(int, first["answers"]))
-                if posted_at is None or first["at"] < posted_at:
-                    user_id, posted_at = int(first["user_id"]), int(first["at"])
+            for role, author, at, known in zip(*(frame[c] for c in ("role", "user_id", "at", "answers"))):
+                if role == "answer":
+                    answers.add(int(at))
+                    continue
+                answers.update(() if known is None else map(int, known))
+                if posted_at is None or at < posted_at:
+                    user_id, posted_at = int(author), int(at)
         now = state.getCurrentWatermarkMs() + remembered
         if posted_at is None:
             until = max(answers) // 1000 + remembered

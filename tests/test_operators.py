@@ -327,3 +327,31 @@ def test_landed_frame_has_fixed_schema(spark):
     df = landed(spark, [status(1)])
     assert df.schema["user"].dataType.fieldNames() == ["id", "screen_name"]
     assert df.first()["received_at"] == (T0 + dt.timedelta(seconds=1)).astimezone(UTC).replace(tzinfo=None)
+
+
+def test_replies_to_a_viral_post_are_split_between_tasks(spark):
+    posts = spark.range(0, 60_000, 1, 8).select(
+        F.col("id").alias("tweet_id"),
+        F.lit(1).alias("user_id"),
+        F.timestamp_seconds(F.col("id")).alias("created_at"),
+        F.when(F.col("id") % 10 > 0, 5).otherwise(F.col("id") - 1).alias("reply_id"),
+        F.repeat(F.lit("x"), F.lit(50)).alias("body"),
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        timed = conversation.response_times(posts, posts.select("user_id", "tweet_id", "created_at"))
+        assert timed.where("response_seconds = tweet_id - reply_id").count() == 59_999
+        timed.collect()
+        assert "skew=true" in timed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
