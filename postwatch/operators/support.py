@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from postwatch.functions.text import in_set, word_tokens
 from postwatch.functions.timefmt import seconds_between
+from postwatch.operators.sentiment import sentiment_columns
+from postwatch.sources.lexicon import Lexicon
 
 
 def brand_accounts(posts: DataFrame, handles: Iterable[str]) -> DataFrame:
@@ -61,6 +63,58 @@ def support_backlog(posts: DataFrame, handles: Iterable[str], replies: DataFrame
     )
 
 
+def support_messages(posts: DataFrame, replies: DataFrame, handles: Iterable[str]) -> DataFrame:
+    """`(customer, tweet_id, created_at, body, by_brand)`: what customers and brand accounts wrote to each other.
+
+    A customer's messages are the `posts` in which they address a brand account. A
+    brand account's post in `replies` that answers one is a message to its author.
+    Each id counts once for a customer, with its earliest time.
+    """
+    lowered = [h.lower() for h in handles]
+    brand = brand_accounts(replies, lowered)
+    asked = (
+        posts.where(addresses(lowered))
+        .where("created_at IS NOT NULL AND user_id IS NOT NULL")
+        .join(brand, "user_id", "left_anti")
+        .select(F.col("user_id").alias("customer"), "tweet_id", "created_at", "body", F.lit(False).alias("by_brand"))
+    )
+    answers = (
+        replies.where("reply_id IS NOT NULL AND created_at IS NOT NULL AND NOT is_retweet")
+        .join(brand, "user_id", "left_semi")
+        .select("reply_id", "tweet_id", "created_at", "body", F.lit(True).alias("by_brand"))
+    )
+    askers = asked.select("customer", F.col("tweet_id").alias("reply_id")).distinct()
+    rows = asked.unionByName(answers.join(askers, "reply_id").drop("reply_id"))
+    first = F.min(F.struct("created_at", "body", "by_brand")).alias("m")
+    return rows.groupBy("customer", "tweet_id").agg(first).select("customer", "tweet_id", "m.*")
+
+
+def support_sessions(messages: DataFrame, lexicon: Lexicon, pause_seconds: int = 1800) -> DataFrame:
+    """Support conversations: a customer's messages, from either side, without a pause above `pause_seconds`.
+
+    Returns `user_id` (the customer), `start`, `end`, `customer_posts`, `brand_posts`,
+    and the word-list sentiment of the customer's own first and last message
+    (null if the session has none). Sessions are merged from those of each task, so a
+    customer with very many messages is never one task's work.
+    """
+    # A window's end doesn't belong to it, but a pause of exactly the limit does.
+    session = F.session_window("created_at", f"{pause_seconds} seconds 1 microsecond")
+    own = F.when(~F.col("by_brand"), F.struct("created_at", "tweet_id", "body"))
+    found = messages.groupBy("customer", session.alias("session")).agg(
+        F.min("created_at").alias("start"),
+        F.max("created_at").alias("end"),
+        F.count_if(~F.col("by_brand")).alias("customer_posts"),
+        F.count_if("by_brand").alias("brand_posts"),
+        F.min(own).alias("first"),
+        F.max(own).alias("last"),
+    )
+    mood = lambda which: F.when(F.col(which).isNotNull(), sentiment_columns(F.col(f"{which}.body"), lexicon)[1])
+    return found.select(
+        F.col("customer").alias("user_id"), "start", "end", "customer_posts", "brand_posts",
+        mood("first").alias("first_sentiment"), mood("last").alias("last_sentiment"),
+    )
+
+
 def response_rate_by_hour(posts: DataFrame, replies: DataFrame, handles: Iterable[str], within_seconds: int = 3600) -> DataFrame:
     """`(hour, posts, answered, response_rate)` per UTC hour of day.
 

@@ -38,6 +38,42 @@ def distinct_authors_per_minute(posts: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
+def author_sketches(statuses: DataFrame, log_size: int = 12) -> DataFrame:
+    """`(date, authors)`: a mergeable sketch of each minute's distinct authors.
+
+    A HyperLogLog sketch takes at most `2 ** log_size` bytes or so, however many
+    authors it has seen, and is off by about 1.6 % at the default size.
+    """
+    known = statuses.where("created_at IS NOT NULL AND user_id IS NOT NULL")
+    return known.groupBy(to_minute(F.col("created_at")).alias("date")).agg(
+        F.hll_sketch_agg("user_id", F.lit(log_size)).alias("authors")
+    )
+
+
+def merged_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
+    """One sketch for each key, of the authors in any of its sketches."""
+    return sketches.groupBy(*keys).agg(F.hll_union_agg("authors").alias("authors"))
+
+
+def authors_per_period(sketches: DataFrame) -> DataFrame:
+    """`(period, start, authors)`: estimated distinct authors of every UTC hour, day and week (from Monday).
+
+    Reads minute sketches only. An author active in several minutes counts once.
+    """
+    seconds, day = F.unix_seconds("date"), 86_400
+    # The epoch began on a Thursday, three days after a Monday.
+    starts = {"hour": (3600, 0), "day": (day, 0), "week": (7 * day, 3 * day)}
+    periods = [
+        F.struct(
+            F.lit(name).alias("period"),
+            F.timestamp_seconds(F.floor((seconds + shift) / length) * length - shift).alias("start"),
+        )
+        for name, (length, shift) in starts.items()
+    ]
+    rows = sketches.select(F.explode(F.array(*periods)).alias("p"), "authors").select("p.*", "authors")
+    return merged_sketches(rows, "period", "start").withColumn("authors", F.hll_sketch_estimate("authors"))
+
+
 def sentiment_shift_alerts(
     by_minute: DataFrame,
     window_minutes: int = 60,

@@ -28,6 +28,7 @@ from postwatch.operators.sentiment import lexicon_sentiment as lexicon_labels
 from postwatch.plans.inputs import Inputs
 from postwatch.schema import ENRICHED_COLUMNS, POST_COLUMNS, SNAPSHOT_COLUMNS
 from postwatch.session import new_work_dir
+from postwatch.sinks.tables import AuthorTable
 from postwatch.sources.lexicon import lexicon_conflicts as find_conflicts
 from postwatch.sources.statuses import quarantined_statuses, valid_statuses
 from postwatch.streaming.monitor import Monitor
@@ -165,6 +166,13 @@ def top_authors_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.top_authors_per_day(Inputs(spark, data_dir).posts())
 
 
+def distinct_authors_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct authors of every hour, day and week, from a written table of minute sketches."""
+    table = AuthorTable(spark, new_work_dir(spark, "author-sketches")).create()
+    table.write(volume.author_sketches(Inputs(spark, data_dir).on_topic()), 0)
+    return volume.authors_per_period(table.minutes())
+
+
 def distinct_authors_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.distinct_authors_per_minute(Inputs(spark, data_dir).posts())
 
@@ -338,17 +346,29 @@ def support_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return support.support_backlog(_write_posts(inputs), inputs.config.track, replies)
 
 
-def response_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of posts to brand accounts that got a brand reply within an hour."""
-    inputs = Inputs(spark, data_dir)
+def _support_rows(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """On-topic and stored posts, and every status or stored post that may be an answer."""
     stored = inputs.post_store()
-    columns = ["user_id", "user_screen_name", "reply_id", "created_at"]
+    columns = ["user_id", "tweet_id", "created_at", "body"]
+    posts = inputs.posts().select(*columns).unionByName(stored.select(*columns))
+    columns += ["user_screen_name", "reply_id"]
     replies = inputs.statuses().select(*columns, "is_retweet").unionByName(
         stored.select(*columns, F.lit(False).alias("is_retweet"))
     )
-    columns = ["user_id", "tweet_id", "created_at", "body"]
-    posts = inputs.posts().select(*columns).unionByName(stored.select(*columns))
-    return support.response_rate_by_hour(posts, replies, inputs.config.track)
+    return posts, replies
+
+
+def response_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of posts to brand accounts that got a brand reply within an hour."""
+    inputs = Inputs(spark, data_dir)
+    return support.response_rate_by_hour(*_support_rows(inputs), inputs.config.track)
+
+
+def support_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support conversations with their length and the customer's mood at both ends."""
+    inputs = Inputs(spark, data_dir)
+    messages = support.support_messages(*_support_rows(inputs), inputs.config.track)
+    return support.support_sessions(messages, inputs.lexicon)
 
 
 def sentiment_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

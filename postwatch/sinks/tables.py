@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from postwatch.operators.conversation import merge_repost_totals
 from postwatch.operators.posts import merge_posts
 from postwatch.operators.trends import top_hashtags, trend_maps
+from postwatch.operators.volume import merged_sketches
 from postwatch.schema import ENRICHED_POST
 
 BATCH = T.StructField("batch_id", T.LongType())
@@ -100,6 +101,7 @@ class PostTable:
 
 
 VOLUME = T.StructType([T.StructField("date", T.TimestampType()), T.StructField("count", T.LongType())])
+AUTHOR_SKETCHES = T.StructType([T.StructField("date", T.TimestampType()), T.StructField("authors", T.BinaryType())])
 TAG_COUNTS = T.StructType(
     [
         T.StructField("date", T.TimestampType()),
@@ -136,6 +138,16 @@ class VolumeTable(BatchTable):
         return self.read().groupBy("date").agg(F.sum("count").cast("long").alias("count"))
 
 
+class AuthorTable(BatchTable):
+    """A sketch of each minute's distinct authors; each batch adds its own."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, AUTHOR_SKETCHES)
+
+    def minutes(self) -> DataFrame:
+        return merged_sketches(self.read(), "date")
+
+
 class TrendTable(BatchTable):
     """Per-minute hashtag counts of each batch; ranked only when read."""
 
