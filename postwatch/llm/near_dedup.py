@@ -29,7 +29,7 @@ from postwatch.llm.minhash import band_keys, superminhash
 BANDS, BAND_ROWS = 16, 4
 
 #: Text that is hashed at a time; the arrays for it take some 50 times as much.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 19
 
 
 def sketches(docs: DataFrame, shingle_words: int, bands: int, band_rows: int) -> DataFrame:

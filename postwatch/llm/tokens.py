@@ -3,13 +3,12 @@
 Byte-level and word-level BPE tokenizers never join characters across a space or
 line feed that is followed by a word, so a text can be cut there without
 changing its tokens. Texts are cut at these safe boundaries; pieces that recur
-(most words do) are encoded once per worker. That makes a text's length
+(most words do) are encoded once per task. That makes a text's length
 irrelevant for memory and saves most calls of the tokenizer.
 """
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from array import array
@@ -37,8 +36,8 @@ MARKS = ".,;:!?*%$&#)"
 #: Up to this one, Latin letters never combine with each other, and have one lower-case letter each.
 LAST_LATIN = 0x12F
 
-#: Pieces remembered by one worker before it starts anew; bounds its memory.
-REMEMBERED = 800_000
+#: Above so many pieces, a task forgets those that its texts don't use just now; bounds its memory.
+REMEMBERED = 300_000
 
 #: Bytes of text handled at a time.
 BATCH_BYTES = 4 << 20
@@ -91,11 +90,12 @@ class PieceEncoder:
         Most are a word with or without marks behind it. Both are looked up or
         encoded by themselves, so the same word with other marks costs little.
         """
+        wanted = set().union(*(pieces[1:] for pieces in cut))
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known = {piece: self.known[piece] for piece in wanted.intersection(self.known)}
             self.marks = {"": b""}
         known, other = self.known, []
-        for piece in set().union(*(pieces[1:] for pieces in cut)).difference(known):
+        for piece in wanted.difference(known):
             word = piece.rstrip(MARKS)
             marks = piece[len(word) :]
             after_feed = piece[0] == "\n"
@@ -133,12 +133,6 @@ class PieceEncoder:
         return [packed_ids(first) + b"".join(map(self.known.__getitem__, pieces[1:])) for first, pieces in zip(firsts, cut)]
 
 
-@functools.lru_cache(maxsize=2)
-def encoder_of(tokenizer_json: str) -> PieceEncoder:
-    """The encoder for a tokenizer. A Python worker keeps it, with the pieces it knows, for its next tasks."""
-    return PieceEncoder(tokenizer_json)
-
-
 def packed_ids(encoding) -> bytes:
     return array("I", encoding.ids).tobytes()
 
@@ -161,7 +155,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(model.value)
+        encoder = PieceEncoder(model.value)
         for part in slices_by_bytes(batches, "text", BATCH_BYTES):
             n_bytes = pc.binary_length(part.column("text")).cast(pa.int64())
             n_tokens = pa.array(encoder.counts(part.column("text").to_pylist()), pa.int64())
@@ -188,7 +182,7 @@ def token_pieces(
     names = ["id", "piece", "start", "length", "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(model.value)
+        encoder = PieceEncoder(model.value)
         for part in slices_by_bytes(batches, "text", BATCH_BYTES):
             rows: list[int] = []
             places: list[int] = []
