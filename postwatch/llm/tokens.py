@@ -37,10 +37,10 @@ MARKS = ".,;:!?*%$&#)"
 LAST_LATIN = 0x12F
 
 #: Above so many pieces, a task forgets those that its texts don't use just now; bounds its memory.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 
 #: Bytes of text handled at a time.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 2 << 20
 
 
 def safe_pieces(text: str) -> list[str]:
