@@ -6,11 +6,15 @@ written; the entity lists are not used.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwatch.functions.text import TRAILING_PUNCTUATION, hashtag_tokens
 from postwatch.functions.timefmt import floor_seconds, to_minute, utc_day
+from postwatch.session import shared_root
 
 
 def explode_hashtags(statuses: DataFrame, normalize: bool = False) -> DataFrame:
@@ -148,3 +152,84 @@ def sentiment_by_hashtag(posts: DataFrame) -> DataFrame:
     )
     labels = ("POSITIVE", "NEUTRAL", "NEGATIVE")
     return tagged.groupBy("day", "hashtag").agg(*[F.count_if(F.col("sentiment") == s).alias(s.lower()) for s in labels])
+
+
+def hashtag_bursts(tags: DataFrame) -> DataFrame:
+    """`(hashtag, start, end, uses, strength)`: when each hashtag was used far more than usual.
+
+    Only minutes in which any hashtag was used count. A minute speaks for a burst
+    by `u * ln 2 - U * p`: `u` uses of the hashtag, `U` uses of all hashtags, `p` the
+    hashtag's usual share. This is how much better a doubled share explains the
+    minute. Bursts are the runs of minutes with the largest sum, where each
+    run costs the logarithm of the number of minutes; `strength` is a run's sum.
+
+    A post that repeats a hashtag uses it once. Rows without a creation time are left
+    out. Runs are found in one pass over a hashtag's minutes, so a task holds one
+    row for each minute of a hashtag, however often it was used.
+    """
+    shared_root(tags.sparkSession)  # sets the checkpoint folder
+    minute = to_minute(F.col("created_at")).alias("minute")
+    uses = tags.select("tweet_id", "hashtag", minute).where("minute IS NOT NULL").distinct()
+    counted = uses.groupBy("hashtag", "minute").agg(F.count(F.lit(1)).alias("uses")).checkpoint()
+    minutes = counted.groupBy("minute").agg(F.sum("uses").alias("every")).withColumn("day", utc_day(F.col("minute")))
+    n, total = minutes.agg(F.count(F.lit(1)), F.sum("every")).first()
+    cost, gain = math.log(max(n, 1)), math.log(2)
+
+    # All uses up to each minute: those of earlier days, then those of the day.
+    days = minutes.groupBy("day").agg(F.sum("every").alias("in_day"))
+    earlier = F.sum("in_day").over(Window.orderBy("day")) - F.col("in_day")
+    so_far = F.sum("every").over(Window.partitionBy("day").orderBy("minute"))
+    running = minutes.join(days.select("day", earlier.alias("earlier")), "day").select(
+        "minute", "every", (F.col("earlier") + so_far).alias("through")
+    )
+    # A run gains at most ln 2 for each use, so rare hashtags can't have one.
+    shares = (
+        counted.groupBy("hashtag")
+        .agg((F.sum("uses") / F.lit(total or 1)).alias("share"))
+        .where(F.col("share") * (total or 1) * gain >= cost * (1 - 1e-9))
+    )
+
+    def runs(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("second")
+        used = rows["uses"].cumsum()
+        after = used * gain - rows["through"] * rows["share"]
+        before = after - rows["uses"] * gain + rows["every"] * rows["share"]
+        found = rising_runs(before.tolist(), after.tolist(), cost)
+        at, seen = rows["second"].tolist(), [0, *used.tolist()]
+        return pd.DataFrame(
+            [(rows["hashtag"].iat[0], at[a], at[b] + 60, seen[b + 1] - seen[a], rise) for a, b, rise in found],
+            columns=["hashtag", "start", "end", "uses", "strength"],
+        )
+
+    return (
+        counted.join(running, "minute")
+        .join(shares, "hashtag")
+        .select("hashtag", F.unix_seconds("minute").alias("second"), "uses", "every", "through", "share")
+        .groupBy("hashtag")
+        .applyInPandas(runs, "hashtag string, start long, end long, uses long, strength double")
+        .withColumn("start", F.timestamp_seconds("start"))
+        .withColumn("end", F.timestamp_seconds("end"))
+    )
+
+
+def rising_runs(before: list[float], after: list[float], cost: float) -> list[tuple[int, int, float]]:
+    """`(first, last, rise)` of the runs of steps that rise most in all, when each run costs `cost`.
+
+    Step i goes from level `before[i]` up to `after[i]`; between steps the level falls.
+    A run begins at a low once the level is `cost` above it, and ends at a high
+    once the level is more than `cost` below it: a smaller fall is cheaper than
+    a second run.
+    """
+    found, first, last, low, high = [], 0, None, math.inf, 0.0
+    for i, (start, end) in enumerate(zip(before, after)):
+        if last is not None and high - start > cost:
+            found.append((first, last, high - low))
+            last, low = None, math.inf
+        if last is None:
+            if start < low:
+                first, low = i, start
+            if end - low >= cost:
+                last, high = i, end
+        elif end > high:
+            last, high = i, end
+    return found if last is None else [*found, (first, last, high - low)]

@@ -219,6 +219,11 @@ def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.sentiment_by_hashtag(_scored_posts(Inputs(spark, data_dir)))
 
 
+def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each hashtag was used far more than usual, to date outages and campaigns."""
+    return trends.hashtag_bursts(_tags(Inputs(spark, data_dir)))
+
+
 def heavy_hitter_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.heavy_hitter_hashtags(_tags(Inputs(spark, data_dir)))
 
@@ -294,6 +299,11 @@ def repost_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.repost_communities(networks.repost_links(Inputs(spark, data_dir).reposts()))
 
 
+def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that repost largely the same posts, a sign of a coordinated campaign."""
+    return networks.coordinated_accounts(Inputs(spark, data_dir).reposts())
+
+
 # ---------------------------------------------------------------- post table
 
 

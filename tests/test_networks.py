@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from builders import status, statuses
-from postwatch.operators.networks import influential_authors, repost_communities, repost_links
+from postwatch.operators.networks import coordinated_accounts, influential_authors, repost_communities, repost_links
 
 
 def network(seed: int) -> set[tuple[int, int]]:
@@ -66,3 +66,33 @@ def test_links_are_distinct_and_leave_out_own_reposts(spark):
     links = repost_links(statuses(spark, rows))
     assert sorted(map(tuple, links.collect())) == [(1, 2), (2, 1)]
     assert influential_authors(links.limit(0)).count() == repost_communities(links.limit(0)).count() == 0
+
+
+def plain_partners(sets: dict[int, set[int]], share: float) -> dict[int, tuple[int, int, float]]:
+    best = {}
+    for a, mine in sets.items():
+        found = [(len(mine & s), len(mine & s) / len(mine | s), -b) for b, s in sets.items() if b != a]
+        found = [f for f in found if f[1] >= share]
+        if found:
+            common, similarity, b = max(found)
+            best[a] = (-b, common, similarity)
+    return best
+
+
+@pytest.mark.parametrize("seed, share", [(1, 0.5), (2, 0.5), (3, 0.8), (4, 0.3)])
+def test_partners_equal_a_comparison_of_all_accounts(spark, seed, share):
+    rng = random.Random(seed)
+    sets = {a: {1} for a in range(1, 30)}  # reposted one viral post and nothing else
+    sets |= {a: {1, 1000 + a} for a in range(30, 50)}
+    sets |= {a: set(rng.sample(range(2, 14), rng.randrange(1, 9))) for a in range(50, 150)}
+    campaign = rng.sample(range(100, 400), 60)
+    sets |= {a: set(rng.sample(campaign, rng.randrange(25, 60))) for a in range(150, 180)}
+    sets |= {500: {1, 2, 3, 4001, 4002, 4003}, 501: {4001, 4002, 4003}, 502: {9001}}
+    rows = [(a, o) for a, s in sets.items() for o in s for _ in range(rng.randrange(1, 3))] + [(None, 1), (7, None)]
+    found = coordinated_accounts(spark.createDataFrame(rows, "user_id long, retweeted_id long").repartition(5), share)
+    assert {r["user_id"]: (r["partner_id"], r["common"], r["similarity"]) for r in found.collect()} == plain_partners(sets, share)
+    assert found.count() == len(plain_partners(sets, share))
+
+
+def test_no_reposts_give_no_partners(spark):
+    assert coordinated_accounts(spark.createDataFrame([], "user_id long, retweeted_id long")).count() == 0
