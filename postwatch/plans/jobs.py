@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from postwatch.functions.text import drop_stop_words, word_tokens
 from postwatch.functions.timefmt import format_hms, to_minute, to_second
-from postwatch.ml import models
+from postwatch.ml import models, tuning
 from postwatch.ml.features import char_ngrams as add_char_ngrams
 from postwatch.ml.features import hashed_counts
 from postwatch.operators import conversation, latency, networks, posts as post_ops, support, trends, volume, words
@@ -532,6 +532,17 @@ def train_nb_sentiment(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
     return _training_job(spark, data_dir, models.naive_bayes_pipeline(), "naive_bayes", seed)
 
 
+def tune_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare Naive Bayes settings on unseen texts, then fit and save the model with the best."""
+    rows = Inputs(spark, data_dir).labelled()
+    settings = tuning.tune_naive_bayes(rows)
+    best = settings.where("chosen AND n > 0").first()
+    if best:
+        pipeline = models.naive_bayes_pipeline(smoothing=best.smoothing, num_features=best.buckets, gram_size=best.grams)
+        models.save_model(models.fit(pipeline, rows), f"{new_work_dir(spark, 'models')}/naive_bayes_tuned")
+    return settings
+
+
 def train_rf_sentiment(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Parse, split 80/20, fit the 200-tree forest, evaluate, show samples, save."""
     return _training_job(spark, data_dir, models.random_forest_pipeline(), "random_forest", seed)
