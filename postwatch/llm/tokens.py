@@ -35,6 +35,9 @@ MARKS = ".,;:!?*%$&#)"
 
 #: Up to this one, Latin letters never combine with each other, and have one lower-case letter each.
 LAST_LATIN = 0x12F
+LATIN_LETTERS = "".join(c for c in map(chr, range(LAST_LATIN + 1)) if c.isalpha())
+#: A word of Latin letters, perhaps after a line feed or before marks.
+LATIN_WORD = re.compile(f"(\n?)([{LATIN_LETTERS}]+)([{re.escape(MARKS)}]*)")
 
 #: Above so many pieces, a task forgets those that its texts don't use just now; bounds its memory.
 REMEMBERED = 400_000
@@ -49,10 +52,6 @@ def safe_pieces(text: str) -> list[str]:
     return text.replace("\n", " \n").split(" ") if UNSAFE_GAP.search(text) is None else SAFE_CUT.split(text)
 
 
-def is_latin_word(piece: str) -> bool:
-    return piece.isalpha() and ord(max(piece)) <= LAST_LATIN
-
-
 class PieceEncoder:
     """Encodes texts piece by piece with a tokenizer given as JSON text."""
 
@@ -67,7 +66,7 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
         # What the tokenizer's model gets to see of a word's letters, and in front of them after a space.
         self.mark = self._seen("x")[:-1]
-        self.letters = {ord(c): self._seen(c)[len(self.mark) :] for c in map(chr, range(LAST_LATIN + 1)) if c.isalpha()}
+        self.letters = {ord(c): self._seen(c)[len(self.mark) :] for c in LATIN_LETTERS}
         self.marks: dict[str, bytes] = {"": b""}
         alone, after_feed = (packed_ids(x) for x in self._encode(["x", "\nx"]))
         self.line_feed = after_feed.removesuffix(alone)
@@ -94,23 +93,23 @@ class PieceEncoder:
         if len(self.known) > REMEMBERED:
             self.known = {piece: self.known[piece] for piece in wanted.intersection(self.known)}
             self.marks = {"": b""}
-        known, other = self.known, []
+        known, other, split = self.known, [], LATIN_WORD.fullmatch
         for piece in wanted.difference(known):
-            word = piece.rstrip(MARKS)
-            marks = piece[len(word) :]
-            after_feed = piece[0] == "\n"
-            if not is_latin_word(word[after_feed:]):
+            found = split(piece)
+            if found is None:
                 other.append(piece)
                 continue
+            feed, word, marks = found.groups()
             if marks not in self.marks:
                 self.marks[marks] = packed_ids(self._encode([marks])[0])
-            if after_feed and self.mark:
-                ids = self._word(word[1:], "")
+            if feed and self.mark:
+                ids = self._word(word, "")
             else:
-                ids = known.get(word[after_feed:])
+                ids = known.get(word)
                 if ids is None:
-                    ids = known[word[after_feed:]] = self._word(word[after_feed:], self.mark)
-            known[piece] = (self.line_feed if after_feed else b"") + ids + self.marks[marks]
+                    ids = known[word] = self._word(word, self.mark)
+            if feed or marks:
+                known[piece] = (self.line_feed if feed else b"") + ids + self.marks[marks]
         for i in range(0, len(other), 10_000):
             part = other[i : i + 10_000]
             texts = [piece if piece[0] == "\n" else " " + piece for piece in part]
