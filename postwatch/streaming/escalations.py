@@ -1,123 +1,97 @@
 """Posts to the brand that no brand account answers in time, found while the stream runs.
 
-Every post addressed to a brand account waits in keyed state, with a timer on
-event time. An answer in time stops it; otherwise the post is escalated once.
-State is kept per post id, for answers that arrive before their post, too, and
-is forgotten after `REMEMBERED_DAYS`. Only such posts and answers enter it.
-
-The clock is the newest creation time that the stream has shown. Spark's watermark
-would drop everything older, but a part of all statuses arrives late. So the watermark
-trails the clock by the time that state is remembered, and timers are set earlier by
-as much.
+Each micro-batch is judged with a few joins. A post addressed to a brand account waits
+until it is answered or its time is over; then it is dropped or escalated. What later
+batches need stays in tables beside the escalated posts: the posts still waiting, the
+brand's answers (they may arrive before their post) and the newest creation time.
+
+The clock is the newest creation time that the stream has shown, not Spark's watermark:
+a part of all statuses arrives late and would be dropped.
+
+Every table has a folder for each batch and a batch reads only earlier ones. So a batch
+that runs again after a restart writes the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postwatch.config import WatchConfig
 from postwatch.operators.filters import is_on_topic
 from postwatch.operators.support import addresses
 from postwatch.sinks.tables import BatchTable
 
-REMEMBERED_DAYS = 30
+_POST = [
+    T.StructField("tweet_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("created_at", T.TimestampType()),
+]
+#: Open posts of a batch: escalated in it, or waiting on.
+OPEN_POST = T.StructType([*_POST, T.StructField("escalated", T.BooleanType())])
+ANSWER = T.StructType([T.StructField("tweet_id", T.LongType()), T.StructField("answered_at", T.TimestampType())])
+CLOCK = T.StructType([T.StructField("newest", T.TimestampType())])
 
-ESCALATION = T.StructType(
-    [
-        T.StructField("tweet_id", T.LongType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("created_at", T.TimestampType()),
-    ]
-)
-
-#: A post (null until it arrives), its answers, and whether it was answered or escalated. Times in microseconds.
-_STATE = "user_id long, posted_at long, answers array<long>, settled boolean"
 
+def brand_answers(posts: DataFrame, brand: DataFrame) -> DataFrame:
+    """`(tweet_id, answered_at)`: when accounts in `brand` (user_id) replied to each post."""
+    answers = posts.where("reply_id > 0 AND created_at IS NOT NULL").join(brand, "user_id", "left_semi")
+    return answers.select(F.col("reply_id").alias("tweet_id"), F.col("created_at").alias("answered_at")).distinct()
 
-class EscalationTable(BatchTable):
-    """Escalated posts, a folder for each micro-batch."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ESCALATION)
+class Escalations:
+    """Escalated posts under one folder, with what the next micro-batches need to know.
 
-    def escalated(self) -> DataFrame:
-        return self.read().drop("batch_id")
+    A post waits if it is on topic, addresses one of the tracked names and isn't by an
+    account in `brand` (user_id). An answer is a brand account's post that replies to it,
+    on topic or not, created 0 to `within_seconds` after it; `known_answers` (tweet_id,
+    answered_at) holds older ones. A post's time is over once the stream has shown a
+    creation time beyond it. Each id is escalated at most once.
+    """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        config: WatchConfig,
+        brand: DataFrame,
+        known_answers: DataFrame,
+        within_seconds: int = 3600,
+    ):
+        self.posts = BatchTable(spark, f"{root}/open-posts", OPEN_POST).create()
+        self.answers = BatchTable(spark, f"{root}/answers", ANSWER).create()
+        self.clock = BatchTable(spark, f"{root}/clock", CLOCK).create()
+        self.config = config
+        self.brand = brand
+        self.known_answers = known_answers
+        self.within = F.expr(f"INTERVAL {int(within_seconds)} SECONDS")
+
+    def process_batch(self, statuses: DataFrame, batch_id: int) -> None:
+        """Judge the waiting posts and those among `statuses`, a batch of flattened statuses."""
+        valid = statuses.where("user_id IS NOT NULL AND created_at IS NOT NULL")
+        newest = valid.agg(F.max("created_at").alias("newest")).unionByName(self.clock.read(before=batch_id).select("newest"))
+        self.clock.write(newest.agg(F.max("newest").alias("newest")), batch_id)
+        self.answers.write(brand_answers(valid.where(~F.col("is_retweet")), self.brand), batch_id)
+
+        columns = [f.name for f in _POST]
+        new = valid.where(~F.col("is_retweet") & is_on_topic(self.config) & addresses(self.config.track))
+        new = new.join(self.brand, "user_id", "left_anti").select(*columns)
+        earlier = self.posts.read(before=batch_id)
+        waiting = earlier.where((F.col("batch_id") == batch_id - 1) & ~F.col("escalated")).select(*columns)
+        # Copies of a post count as one, created when the first of them was.
+        first = F.min(F.struct("created_at", "user_id")).alias("first")
+        posts = new.unionByName(waiting).groupBy("tweet_id").agg(first).select("tweet_id", "first.*")
+        posts = posts.join(earlier.where("escalated").select("tweet_id"), "tweet_id", "left_anti")
+
+        answers = self.answers.read(before=batch_id + 1).select("tweet_id", "answered_at").unionByName(self.known_answers)
+        answers = answers.withColumnRenamed("tweet_id", "answered_id")
+        in_time = F.col("answered_at").between(F.col("created_at"), F.col("created_at") + self.within)
+        still_open = posts.join(answers, (F.col("tweet_id") == F.col("answered_id")) & in_time, "left_anti")
+        now = self.clock.read().where(F.col("batch_id") == batch_id).select("newest")
+        over = F.coalesce(F.col("newest") > F.col("created_at") + self.within, F.lit(False))
+        self.posts.write(still_open.crossJoin(F.broadcast(now)).withColumn("escalated", over), batch_id)
 
-def stored_answers(posts: DataFrame, brand: DataFrame) -> DataFrame:
-    """`(tweet_id, answers)`: when brand accounts answered each post, from a post table."""
-    answers = posts.where("reply_id > 0 AND created_at IS NOT NULL").join(brand, "user_id", "left_semi")
-    return answers.groupBy(F.col("reply_id").alias("tweet_id")).agg(F.collect_set(F.unix_micros("created_at")).alias("answers"))
-
-
-def unanswered_posts(
-    statuses: DataFrame,
-    config: WatchConfig,
-    brand: DataFrame,
-    known_answers: DataFrame,
-    within_seconds: int = 3600,
-    remembered_days: int = REMEMBERED_DAYS,
-) -> DataFrame:
-    """A stream of `(tweet_id, user_id, created_at)`: posts whose time for an answer ran out.
-
-    `statuses` is a stream of flattened statuses. A post waits if it is on topic,
-    addresses one of the tracked names and isn't by an account in `brand` (user_id).
-    An answer is a brand account's post that replies to it, on topic or not, created
-    0 to `within_seconds` after it; `known_answers` (tweet_id, answers) holds older ones.
-    A post's time is over once the stream has shown a creation time beyond it. Each id
-    is escalated at most once; statuses older than `remembered_days` are ignored.
-    """
-    remembered = remembered_days * 86_400_000
-    within = within_seconds * 1_000_000
-
-    clock = statuses.where(F.col("user_id").isNotNull()).withWatermark("created_at", f"{remembered_days} days")
-    marked = clock.join(brand.select("user_id", F.lit(True).alias("is_brand")), "user_id", "left")
-    by_brand = F.coalesce("is_brand", F.lit(False))
-    role = F.when(by_brand & (F.col("reply_id") > 0), "answer").when(
-        ~by_brand & is_on_topic(config) & addresses(config.track), "post"
-    )
-    # With the time inside the condition, Spark can't filter before it reads the clock off all statuses.
-    role = F.when(F.col("created_at").isNotNull() & ~F.col("is_retweet"), role)
-    events = marked.withColumn("role", role).where("role IS NOT NULL").select(
-        F.when(F.col("role") == "answer", F.col("reply_id")).otherwise(F.col("tweet_id")).alias("tweet_id"),
-        "user_id", "role", "created_at", F.unix_micros("created_at").alias("at"),
-    )
-    events = events.join(known_answers, "tweet_id", "left")
-
-    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user_id, posted_at, answers, settled = state.get if state.exists else (None, None, [], False)
-        if state.hasTimedOut and (settled or posted_at is None):
-            state.remove()
-            return
-        answers = set(answers)
-        for frame in () if state.hasTimedOut else frames:
-            for role, author, at, known in zip(*(frame[c] for c in ("role", "user_id", "at", "answers"))):
-                if role == "answer":
-                    answers.add(int(at))
-                    continue
-                answers.update(() if known is None else map(int, known))
-                if posted_at is None or at < posted_at:
-                    user_id, posted_at = int(author), int(at)
-        now = state.getCurrentWatermarkMs() + remembered
-        if posted_at is None:
-            until = max(answers) // 1000 + remembered
-        elif settled or any(0 <= x - posted_at <= within for x in answers):
-            settled, until = True, posted_at // 1000 + remembered
-        elif now > (posted_at + within) // 1000:
-            settled, until = True, posted_at // 1000 + remembered
-            yield pd.DataFrame({"tweet_id": [key[0]], "user_id": [user_id], "at": [posted_at]})
-        else:
-            until = (posted_at + within) // 1000
-        state.update((user_id, posted_at, sorted(answers), settled))
-        state.setTimeoutTimestamp(max(until - remembered, state.getCurrentWatermarkMs() + 1))
-
-    found = events.groupBy("tweet_id").applyInPandasWithState(
-        follow, "tweet_id long, user_id long, at long", _STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return found.select("tweet_id", "user_id", F.timestamp_micros("at").alias("created_at"))
+    def escalated(self) -> DataFrame:
+        """`(tweet_id, user_id, created_at)` of every escalated post."""
+        return self.posts.read().where("escalated").select(*(f.name for f in _POST))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from builders import data_dir
+from builders import CONFIG, T0, data_dir, status, statuses
 from postwatch.operators.support import addresses, brand_accounts
 from postwatch.plans import streams
 from postwatch.plans.inputs import Inputs
+from postwatch.session import new_work_dir
+from postwatch.streaming.escalations import Escalations
 
 HOUR = 3600
 
@@ -54,3 +58,25 @@ def test_unanswered_posts_are_escalated_once(spark, stop_after):
     required, allowed = required_and_allowed(spark, folder)
     assert len(rows) == len(set(rows)) and len(required) > 10
     assert required <= set(rows) <= allowed
+
+
+def test_answers_and_copies_are_known_to_later_batches(spark):
+    # The posts are made up for this test. Account 9 is the brand's.
+    minutes = lambda m: T0 + dt.timedelta(minutes=m)
+    ask = lambda id, at, user=1: status(id, "@velora panne", at=minutes(at), user_id=user)
+    reply = lambda id, to, at: status(id, "bonjour", at=minutes(at), user_id=9, reply_to=to)
+    batches = [
+        [ask(1, 0), ask(2, 0), ask(3, 5), reply(50, 4, 20), ask(8, 0, user=9)],
+        [ask(4, 10), reply(51, 2, 60), reply(52, 3, 66), ask(5, 60)],  # 1 and 3 are due after this batch
+        [ask(1, 0), ask(2, 0), status(60, "autre", at=minutes(120), lang="en"), ask(7, 0)],  # 5 is due at minute 120, not over
+        [status(61, "autre", at=minutes(121), lang="en")],
+    ]
+    brand = spark.createDataFrame([(9,)], "user_id long")
+    known = spark.createDataFrame([(7, minutes(30))], "tweet_id long, answered_at timestamp")
+    found = Escalations(spark, new_work_dir(spark, "escalations"), CONFIG, brand, known)
+    ids = []
+    for batch_id, rows in enumerate(batches):
+        for _ in range(2):  # a batch that runs again changes nothing
+            found.process_batch(statuses(spark, rows, keep_raw_time=True), batch_id)
+        ids.append(sorted(r["tweet_id"] for r in found.escalated().collect()))
+    assert ids == [[], [1, 3], [1, 3], [1, 3, 5]]
