@@ -11,7 +11,7 @@ from postwatch.plans import jobs, streams
 from postwatch.session import new_work_dir
 from postwatch.sinks.tables import BatchTable, VOLUME
 from postwatch.streaming.monitor import Monitor
-from postwatch.streaming.replay import land_in_arrival_order
+from postwatch.streaming.replay import deal_by_arrival, land_in_arrival_order
 
 
 def bag(df, cols=None):
@@ -77,6 +77,13 @@ def test_replay_files_follow_arrival_order(spark):
     ).count()
 
 
+def test_replay_does_not_sort_whole_files(spark):
+    # Sorting a file larger than a task's memory writes all its rows to disk once more.
+    dealt = deal_by_arrival(spark.range(100).withColumnRenamed("id", "received_at"), files=5)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange rangepartitioning" in plan and "Sort" not in plan
+
+
 def test_stream_monitor_equals_batch_except_late_parents(spark):
     folder = data_dir("sf0.001")
     streamed = {(r["user_id"], r["tweet_id"]): r for r in streams.stream_monitor(spark, folder).collect()}
