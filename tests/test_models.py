@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import time
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from builders import data_dir
 from postwatch.ml import models
-from postwatch.ml.features import char_ngrams, hashed_counts
+from postwatch.ml.features import char_ngrams, gram_values_sql, hashed_counts
 from postwatch.plans import jobs
 from postwatch.session import new_work_dir
 from postwatch.sources.labelled import parse_labelled
@@ -49,6 +50,15 @@ def test_featurizer_stage_counts_match_pair_buckets(spark):
         }
 
 
+def test_long_texts_are_featurized_in_linear_time(spark):
+    text = "é😀b" * 100_000
+    df = spark.createDataFrame([(text,)], "text string")
+    started = time.monotonic()
+    found = df.select(F.expr(f"size({gram_values_sql('text')})"), F.expr(f"{gram_values_sql('text')}[299998]")).first()
+    assert tuple(found) == (299_999, 31 * ord("😀") + ord("b"))
+    assert time.monotonic() - started < 30
+
+
 def test_split_depends_only_on_seed_and_id(spark):
     ids = spark.range(1, 20_001).select(F.col("id"), F.col("id").alias("line_no"))
     a = models.train_test_split(ids, seed=7)
