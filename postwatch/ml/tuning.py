@@ -65,7 +65,9 @@ def _held_out_right(rows: DataFrame, labels: list[float], grams, buckets, smooth
         )
         for g, b in product(grams, buckets)
     ]
-    features = texts.select("*", F.explode(F.concat(*pieces)).alias("piece")).select(*texts.columns, "piece.*")
+    # A text gives some hundred rows, so few bytes of texts are still work for many tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    features = texts.repartition(tasks, "text").select("*", F.explode(F.concat(*pieces)).alias("piece")).select(*texts.columns, "piece.*")
     counted = features.groupBy("grams", "buckets", "bucket", "fold").agg(*per_label(seen)).checkpoint()
     choices = list(product(range(len(labels)), range(len(smoothing))))
     known = counted.select("grams", "buckets", "bucket", "fold", *_of_others(seen, "grams", "buckets", "bucket")).select(
