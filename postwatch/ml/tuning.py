@@ -41,20 +41,23 @@ def tune_naive_bayes(
     The counts sent to all tasks have at most one row for each piece size, bucket
     and fold, however many texts there are.
     """
-    labels = sorted(r["label"] for r in rows.select("label").distinct().collect())
-    found = _held_out_right(rows, labels, grams, buckets, smoothing, folds) if labels else {}
+    shared_root(rows.sparkSession)  # sets the checkpoint folder
+    # Equal texts are counted and scored once. All passes read these rows, not the table again.
+    fold = F.pmod("id", F.lit(folds)).alias("fold")
+    texts = rows.groupBy(fold, "label", "text").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    labels = sorted(r["label"] for r in texts.select("label").distinct().collect())
+    found = _held_out_right(texts, labels, grams, buckets, smoothing) if labels else {}
     table = [(*setting, *found.get(setting, (0, 0))) for setting in product(sorted(grams), sorted(buckets), sorted(smoothing))]
     best = max(table, key=lambda t: t[4])  # the first of the best
     return rows.sparkSession.createDataFrame([(*t, t[4] / t[3] if t[3] else None, t is best) for t in table], SETTINGS)
 
 
-def _held_out_right(rows: DataFrame, labels: list[float], grams, buckets, smoothing, folds: int) -> dict[tuple, tuple[int, int]]:
-    """For each setting, how many texts were held out and how many of them got their label."""
-    shared_root(rows.sparkSession)  # sets the checkpoint folder
+def _held_out_right(texts: DataFrame, labels: list[float], grams, buckets, smoothing) -> dict[tuple, tuple[int, int]]:
+    """For each setting, how many texts were held out and how many of them got their label.
+
+    `texts` has the columns `fold`, `label`, `text` and `n`, its number of rows.
+    """
     seen, size, texts_of = ([f"{kind}{i}" for i in range(len(labels))] for kind in ("seen", "size", "texts"))
-    # Equal texts are counted and scored once.
-    fold = F.pmod("id", F.lit(folds)).alias("fold")
-    texts = rows.groupBy(fold, "label", "text").agg(F.count(F.lit(1)).alias("n"))
     per_label = lambda names: [
         F.coalesce(F.sum(F.when(F.col("label") == label, F.col("n"))), F.lit(0)).alias(c) for label, c in zip(labels, names)
     ]
@@ -66,7 +69,7 @@ def _held_out_right(rows: DataFrame, labels: list[float], grams, buckets, smooth
         for g, b in product(grams, buckets)
     ]
     # A text gives some hundred rows, so few bytes of texts are still work for many tasks.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     features = texts.repartition(tasks, "text").select("*", F.explode(F.concat(*pieces)).alias("piece")).select(*texts.columns, "piece.*")
     counted = features.groupBy("grams", "buckets", "bucket", "fold").agg(*per_label(seen)).checkpoint()
     choices = list(product(range(len(labels)), range(len(smoothing))))

@@ -84,6 +84,17 @@ def test_naive_bayes_parameters_follow_the_formula(spark):
     assert math.isclose(theta[(0.0, 105)], math.log(2 / 1001))
 
 
+def test_copies_of_a_text_are_featurized_once_and_weigh_as_many(spark):
+    rows = [(i, "ab", 1.0) for i in range(50)] + [(50, "ab", 0.0), (51, "abab", 1.0)]
+    df = spark.createDataFrame(rows, "line_no long, text string, label double")
+    counted = models.counted_texts(df, 4)
+    assert sorted(tuple(r) for r in counted.collect()) == [("ab", 0.0, 1.0), ("ab", 1.0, 50.0), ("abab", 1.0, 1.0)]
+    found = {(c, f): p for c, f, p in models.naive_bayes_parameters(models.fit(models.naive_bayes_pipeline(), df))}
+    # class 1: 51 of 52 rows; bucket 105 holds 50 + 2 of its 53 pairs
+    assert math.isclose(found[(1.0, None)], math.log(52 / 54))
+    assert math.isclose(found[(1.0, 105)], math.log(53 / 1053))
+
+
 def test_accuracy_and_samples(spark):
     scored = spark.createDataFrame(
         [(i, i, float(i % 2), float(i % 2 if i < 8 else 1 - i % 2), f"t{i}") for i in range(12)],

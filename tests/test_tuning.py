@@ -58,6 +58,20 @@ def test_settings_equal_models_fitted_one_by_one(spark):
     assert [(r.grams, r.buckets, r.smoothing) for r in got if r.chosen] == [best]
 
 
+def test_the_table_is_read_once(spark):
+    # Parsing a large table again for each pass takes longer than the passes themselves.
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(i, i, float(i % 2), f"texte {i % 7}") for i in range(40)]
+    tune_naive_bayes(spark.createDataFrame(rows, LABELLED).mapInPandas(count, LABELLED), grams=(2,), buckets=(1000,))
+    assert read.value == 40
+
+
 def test_no_texts_give_every_setting_without_accuracy(spark):
     got = tune_naive_bayes(spark.createDataFrame([], LABELLED)).collect()
     assert len(got) == 12 and sum(r.chosen for r in got) == 1 and all(r.n == 0 and r.accuracy is None for r in got)
