@@ -137,6 +137,12 @@ def test_forest_beats_majority_and_reloads(spark):
     assert again == row["correct"]
 
 
+def test_forest_keeps_only_its_rows_between_passes(spark):
+    forest = models.random_forest_pipeline().getStages()[-1]
+    assert not forest.getCacheNodeIds()
+    assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMaxBins(), forest.getSubsamplingRate()) == (200, 15, 100, 1.0)
+
+
 def test_training_job_is_reproducible(spark):
     folder = data_dir("sf0.001")
     a = jobs.train_nb_sentiment(spark, folder).first()
