@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import time
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from builders import data_dir
 from postwatch.ml import models
-from postwatch.ml.features import char_ngrams, gram_values_sql, hashed_counts
+from postwatch.ml.features import char_ngrams, count_stage, gram_values_sql, hashed_counts
 from postwatch.plans import jobs
 from postwatch.session import new_work_dir
 from postwatch.sources.labelled import parse_labelled
@@ -143,6 +144,22 @@ def test_forest_keeps_only_its_rows_between_passes(spark):
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMaxBins(), forest.getSubsamplingRate()) == (200, 15, 100, 1.0)
 
 
+def test_forest_featurizes_each_text_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def bucket(text):
+        seen.add(1)
+        return str(len(text))
+
+    spark.udf.register("bucket_of_text", bucket)
+    stage = SQLTransformer(statement="SELECT *, array(bucket_of_text(text)) AS gram_buckets FROM __THIS__")
+    forest = models.random_forest_pipeline(numTrees=2, maxDepth=2).getStages()[-1]
+    df = spark.createDataFrame([("a" * (i % 7 + 1), float(i % 7 > 3)) for i in range(100)], "text string, label double")
+    model = models.fit(Pipeline(stages=[stage, count_stage(), forest]), df)
+    assert seen.value == 100
+    assert len(model.stages) == 3
+
+
 def test_training_job_is_reproducible(spark):
     folder = data_dir("sf0.001")
     a = jobs.train_nb_sentiment(spark, folder).first()
