@@ -160,6 +160,10 @@ def test_forest_featurizes_each_text_once(spark):
     assert len(model.stages) == 3
 
 
+def test_forest_partitions_follow_the_number_of_rows():
+    assert [models.forest_partitions(n) for n in (0, 80_000, 1_600_000, 1_600_001, 48_000_000)] == [32, 32, 32, 33, 960]
+
+
 def test_training_job_is_reproducible(spark):
     folder = data_dir("sf0.001")
     a = jobs.train_nb_sentiment(spark, folder).first()
